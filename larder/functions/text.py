@@ -67,21 +67,15 @@ def blank_to_null(c) -> Column:
 
 
 def title_case(c) -> Column:
-    """Uppercase each letter that starts the text or follows a non-letter; lowercase the rest."""
-    chars = F.split(F.lower(col_(c)), "", -1)
-    return F.when(
-        col_(c).isNull(), F.lit(None)
-    ).otherwise(
-        F.array_join(
-            F.transform(
-                chars,
-                lambda ch, i: F.when(
-                    (i == 0) | ~F.element_at(chars, i).rlike(r"^\p{L}$"), F.upper(ch)
-                ).otherwise(ch),
-            ),
-            "",
-        )
-    )
+    """Uppercase each letter that starts the text or follows a non-letter; lowercase the rest.
+
+    The lowercased text is cut into alternating runs of letters and non-letters,
+    and each letter run gets its first character uppercased. The lambda sees only
+    the run, so the input expression is evaluated once per row, not per character.
+    """
+    runs = F.regexp_extract_all(F.lower(col_(c)), F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
+    cap = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.substring(r, 2, 1 << 30)))
+    return F.when(col_(c).isNull(), F.lit(None)).otherwise(F.array_join(cap, ""))
 
 
 def clean_category(c) -> Column:

@@ -81,3 +81,23 @@ def canonical_id(source, product_id) -> Column:
 
 def primary_canonical_id(product_id: str = "product_id") -> Column:
     return canonical_id(PRIMARY_SOURCE, product_id)
+
+
+def feed_order(df: DataFrame, out: str = "ord", offset: int | Column = 0) -> DataFrame:
+    """Give a table without an order column a stable position: file, then row in file.
+
+    Reads Parquet's hidden `_metadata` (file path and row index). Per-file row
+    counts (one row per file) get a running sum on the driver side of a tiny
+    table; the offsets are broadcast back, so no task sees more than its split.
+    """
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.row_index").alias("_row"))
+    files = tagged.groupBy("_file").agg(F.count("*").alias("_n"))
+    offsets = files.select(
+        "_file",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_base"))
+    off = F.lit(offset) if not isinstance(offset, Column) else offset
+    return (tagged.join(F.broadcast(offsets), "_file")
+            .withColumn(out, (off + F.col("_base") + F.col("_row")).cast("long"))
+            .drop("_file", "_row", "_base"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "larder") -> SparkSession:
@@ -29,13 +29,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
     On a cluster this setting must point at shared storage. Only when it is unset
-    (a local run or a test) do we create a private folder and set it.
+    (a local run or a test) do we create a private folder and register it as the
+    context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="larder-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
+    if root.startswith("file:"):
+        root = root[len("file:"):]
     return root
 
 
@@ -44,3 +47,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, name)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and cut its lineage.
+
+    Used where a result feeds several later steps: they read the checkpoint
+    instead of recomputing the whole chain, and a lost executor recomputes from it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

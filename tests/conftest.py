@@ -1,16 +1,14 @@
 import os
-import tempfile
 
 import pytest
 
-from larder.session import local_session
+from larder.session import checkpoint_root, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="larder-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="larder-test-ckpt-"))
+    checkpoint_root(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
