@@ -113,13 +113,13 @@ def exact_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, ri
     left_plan = F.broadcast(spark.createDataFrame(sorted({(a, k1, k2) for a, _, k1, k2 in plan}),
                                                   "la int, kl int, kr int"))
     lrep = (L.join(left_plan, L.llen == F.col("la"))
-            .withColumn("lchunk", F.pmod(F.xxhash64("lkey"), F.col("kl")))
+            .withColumn("lchunk", F.pmod(F.xxhash64("lkey"), F.col("kl")).cast("int"))
             .withColumn("rchunk", F.explode(F.sequence(F.lit(0), F.col("kr") - 1)))
-            .select("la", "lchunk", "rchunk", "lkey", "lsorted"))
+            .select(F.col("la").cast("int"), "lchunk", F.col("rchunk").cast("int"), "lkey", "lsorted"))
     rrep = (R.join(plan_df, R.rlen == F.col("lb"))
-            .withColumn("rchunk", F.pmod(F.xxhash64("rkey"), F.col("kr")))
+            .withColumn("rchunk", F.pmod(F.xxhash64("rkey"), F.col("kr")).cast("int"))
             .withColumn("lchunk", F.explode(F.sequence(F.lit(0), F.col("kl") - 1)))
-            .select("la", "lchunk", "rchunk", "rkey", "rsorted", "rid"))
+            .select(F.col("la").cast("int"), F.col("lchunk").cast("int"), "rchunk", "rkey", "rsorted", "rid"))
 
     def score_tile(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if lp.empty or rp.empty:
@@ -130,6 +130,7 @@ def exact_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, ri
         return _best_in_block(list(lp.lkey), list(lp.lsorted), list(rp.rkey), list(rp.rsorted),
                               list(rp.rid), li, rj, threshold)
 
+    # Both sides' tile keys must have identical types, or their rows hash to different partitions.
     scored = (lrep.groupBy("la", "lchunk", "rchunk")
               .cogroup(rrep.groupBy("la", "lchunk", "rchunk"))
               .applyInPandas(score_tile, MATCH_SCHEMA))

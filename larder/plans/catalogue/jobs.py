@@ -203,13 +203,15 @@ def _matched_registry(spark, data_dir, mode="exact") -> DataFrame:
     return registry_matches(spark, data_dir, mode).join(reg, "registry_url")
 
 
-def _entity_base(spark, data_dir, mode="exact") -> DataFrame:
+def _entity_base(spark, data_dir, mode="exact", matched: DataFrame | None = None) -> DataFrame:
     """Current listings with latest nutrition and registry match columns (flat)."""
     cur = current_listings(tables.listings(spark, data_dir).drop("raw_data"))
     nut = latest_primary_nutrition(tables.nutrition_facts(spark, data_dir), ENTITY_NUTRIENTS)
     nut = nut.select(F.col("product_ref"), *[F.col(n).alias(f"n_{n}") for n in ENTITY_NUTRIENTS])
     base = cur.join(nut, cur.retailer_product_id == nut.product_ref, "left")
-    return base.join(_matched_registry(spark, data_dir, mode), "product_id", "left")
+    if matched is None:
+        matched = _matched_registry(spark, data_dir, mode)
+    return base.join(matched, "product_id", "left")
 
 
 def _sources(matched: Column) -> Column:
@@ -217,9 +219,9 @@ def _sources(matched: Column) -> Column:
         F.array(F.lit(PRIMARY_SOURCE)))
 
 
-def entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def entities(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
     """Nested entity per current listing (all columns the catalogue carries)."""
-    b = _entity_base(spark, data_dir)
+    b = base if base is not None else _entity_base(spark, data_dir)
     matched = F.col("registry_url").isNotNull()
     return b.select(
         primary_canonical_id().alias("canonical_id"),
@@ -299,9 +301,10 @@ def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the catalogue table and its queries
 
-def catalogue_rows(spark: SparkSession, data_dir: str, mode: str = "exact") -> DataFrame:
+def catalogue_rows(spark: SparkSession, data_dir: str, mode: str = "exact",
+                   base: DataFrame | None = None) -> DataFrame:
     """One flat catalogue row per current listing (see catalogue_build)."""
-    b = _entity_base(spark, data_dir, mode)
+    b = base if base is not None else _entity_base(spark, data_dir, mode)
     matched = F.col("registry_url").isNotNull()
     return b.select(
         primary_canonical_id().alias("canonical_id"), "product_id",
@@ -357,9 +360,15 @@ def build_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = No
         text.pack_type("product_name").alias("pack_type"), text.language("product_name").alias("language"),
     ).select("*", "m.size_value", "m.size_unit", "m.pack_count").drop("m")
     enriched.write.mode("overwrite").parquet(os.path.join(out, "enriched"))
-    entities(spark, data_dir).select("canonical_id", "product_id", "name", "nutrition", "registry", "sources") \
+    # The similarity join runs once; entities and the flat table both read its written result.
+    _matched_registry(spark, data_dir).write.mode("overwrite").parquet(os.path.join(out, "registry_matches"))
+    matched = spark.read.parquet(os.path.join(out, "registry_matches"))
+    base = _entity_base(spark, data_dir, matched=matched)
+    base.write.mode("overwrite").parquet(os.path.join(out, "entity_base"))
+    base = spark.read.parquet(os.path.join(out, "entity_base"))
+    entities(spark, data_dir, base).select("canonical_id", "product_id", "name", "nutrition", "registry", "sources") \
         .write.mode("overwrite").json(os.path.join(out, "entities"))
-    catalogue_rows(spark, data_dir).write.mode("overwrite").parquet(os.path.join(out, "catalogue"))
+    catalogue_rows(spark, data_dir, base=base).write.mode("overwrite").parquet(os.path.join(out, "catalogue"))
     cat = spark.read.parquet(os.path.join(out, "catalogue"))
     report = entity_coverage_of(cat).first()
     log.info("catalogue coverage: %s", report.asDict() if report else {})

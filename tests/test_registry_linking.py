@@ -114,3 +114,18 @@ def test_blocked_match_rows_are_exact_acceptable(spark, small_dir):
         assert r.match_score <= exact[r.product_id].match_score + 1e-9
     same = sum(1 for r in blocked if exact[r.product_id].registry_url == r.registry_url)
     assert same >= 0.9 * len(exact)
+
+
+def test_exact_match_does_not_depend_on_tiles_or_partitions(spark, small_dir):
+    """Many small tiles spread over many shuffle partitions give the one-tile result."""
+    left = jobs._current_keys(spark, small_dir)
+    right = jobs._registry_keys(jobs.tables.registry(spark, small_dir))
+    one_tile = {tuple(r) for r in fuzzy.exact_best_match(left, "fk", right, "fk", "url", tile=100000).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        tiled = {tuple(r) for r in fuzzy.exact_best_match(left, "fk", right, "fk", "url", tile=7).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert one_tile and tiled == one_tile
