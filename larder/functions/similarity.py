@@ -36,30 +36,45 @@ def _popcount(x: np.ndarray) -> np.ndarray:
     return np.unpackbits(x.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=1).astype(np.int64)
 
 
+def _code_points(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All characters of `strings` as one uint32 array of code points, and each string's length."""
+    lens = np.array([len(x) for x in strings], dtype=np.int64)
+    flat = np.frombuffer("".join(strings).encode("utf-32-le"), dtype=np.uint32)
+    return flat, lens
+
+
 def pair_lcs(left: list[str], right: list[str], li: np.ndarray, rj: np.ndarray, batch: int = 1_000_000) -> np.ndarray:
     """LCS length of (left[li[k]], right[rj[k]]) for every k.
 
     Right strings of at most 64 characters are bit vectors; each right string's
     per-character match masks are tabulated once, so a step is two gathers and
-    four word operations per pair.
+    four word operations per pair. Character tables are built with array
+    operations, not per-character Python loops.
     """
     out = np.zeros(len(li), dtype=np.int64)
     if len(li) == 0:
         return out
-    chars = sorted(set("".join(left)) | set("".join(right)))
-    index = {c: k for k, c in enumerate(chars)}
-    pad = len(chars)
-    lb_all = np.array([len(s) for s in right], dtype=np.int64)
+    lflat, la_all = _code_points(left)
+    rflat, lb_all = _code_points(right)
+    alphabet = np.unique(np.concatenate([lflat, rflat]))
+    pad = len(alphabet)
+    lcodes = np.searchsorted(alphabet, lflat)
+    rcodes = np.searchsorted(alphabet, rflat)
+
+    # Match masks of the right strings that fit in one word.
     tab = np.zeros((len(right), pad + 1), dtype=np.uint64)
-    for j, s in enumerate(right):
-        if len(s) <= WORD:
-            for p, ch in enumerate(s):
-                tab[j, index[ch]] |= np.uint64(1) << np.uint64(p)
-    width = max((len(s) for s in left), default=0)
-    codes = np.full((len(left), max(width, 1)), pad, dtype=np.int64)
-    for i, s in enumerate(left):
-        codes[i, : len(s)] = [index[ch] for ch in s]
-    la_all = np.array([len(s) for s in left], dtype=np.int64)
+    rrow = np.repeat(np.arange(len(right), dtype=np.int64), lb_all)
+    rpos = np.arange(len(rflat), dtype=np.int64) - np.repeat(np.cumsum(lb_all) - lb_all, lb_all)
+    short = lb_all[rrow] <= WORD
+    np.bitwise_or.at(tab, (rrow[short], rcodes[short]),
+                     np.left_shift(np.uint64(1), rpos[short].astype(np.uint64)))
+
+    # Left strings as a padded code matrix (pad = a character no right string has).
+    width = max(int(la_all.max(initial=0)), 1)
+    codes = np.full((len(left), width), pad, dtype=np.int64)
+    lrow = np.repeat(np.arange(len(left), dtype=np.int64), la_all)
+    lpos = np.arange(len(lflat), dtype=np.int64) - np.repeat(np.cumsum(la_all) - la_all, la_all)
+    codes[lrow, lpos] = lcodes
 
     fits = lb_all[rj] <= WORD
     sel_all = np.nonzero(fits)[0]

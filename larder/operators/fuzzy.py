@@ -24,9 +24,12 @@ from pyspark.sql import types as T
 
 from larder.functions.similarity import pair_lcs
 from larder.functions.text import WEAK_WORDS, sorted_tokens
+from larder.session import materialize
 
 MIN_KEY_LENGTH = 5
 THRESHOLD = 75
+# Candidate pairs scored together in the blocked mode's Python tasks.
+SCORE_CHUNK = 250_000
 
 _WEAK = frozenset(WEAK_WORDS)
 
@@ -93,8 +96,9 @@ def exact_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, ri
                      threshold: int = THRESHOLD, tile: int = 2000) -> DataFrame:
     """Best right key per distinct left key over all pairs: columns lkey, rkey, rid, score."""
     spark = left.sparkSession
-    L = prepare_left(left, lkey)
-    R = prepare_right(right, rkey, rid)
+    # Distinct keys are read several times below (histograms, tiles); checkpoint them once.
+    L = materialize(prepare_left(left, lkey))
+    R = materialize(prepare_right(right, rkey, rid))
     # Key-length histograms: one row per distinct length, so tiny and safe to collect.
     nl = {r[0]: r[1] for r in L.groupBy("llen").count().collect()}
     nr = {r[0]: r[1] for r in R.groupBy("rlen").count().collect()}
@@ -149,8 +153,8 @@ def rare_tokens(keys: DataFrame, key: str, stats: DataFrame, per_key: int) -> Da
 def blocked_candidates(left: DataFrame, lkey: str, right: DataFrame, rkey: str, rid: str,
                        per_key: int = 2) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Candidate (lkey, rkey) pairs sharing a rare token, plus the prepared sides."""
-    L = prepare_left(left, lkey)
-    R = prepare_right(right, rkey, rid)
+    L = materialize(prepare_left(left, lkey))
+    R = materialize(prepare_right(right, rkey, rid))
     lt = L.select("lkey", F.explode(F.array_distinct(F.split("lkey", " "))).alias("tok"))
     rt = R.select("rkey", F.explode(F.array_distinct(F.split("rkey", " "))).alias("tok"))
     stats = (lt.groupBy("tok").agg(F.count("*").alias("nl"))
@@ -169,18 +173,30 @@ def blocked_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str,
     """Best right key per left key among blocked candidates (same score and rules as exact)."""
     cands, _, _ = blocked_candidates(left, lkey, right, rkey, rid, per_key)
 
+    def score(b: pd.DataFrame) -> pd.DataFrame:
+        lk = pd.Index(b.lkey.unique())
+        rk = pd.Index(b.rkey.unique())
+        lsorted = b.drop_duplicates("lkey").set_index("lkey").loc[lk, "lsorted"].tolist()
+        rfirst = b.drop_duplicates("rkey").set_index("rkey").loc[rk]
+        li = lk.get_indexer(b.lkey).astype(np.int64)
+        rj = rk.get_indexer(b.rkey).astype(np.int64)
+        return _best_in_block(list(lk), lsorted, list(rk), rfirst.rsorted.tolist(),
+                              rfirst.rid.tolist(), li, rj, threshold)
+
     def score_batches(batches):
+        # Arrow batches are small; score a few hundred thousand pairs at a time so the
+        # per-character tables are built once per chunk, not once per batch.
+        buf, n = [], 0
         for b in batches:
             if b.empty:
                 continue
-            lk = pd.Index(b.lkey.unique())
-            rk = pd.Index(b.rkey.unique())
-            lsorted = b.drop_duplicates("lkey").set_index("lkey").loc[lk, "lsorted"].tolist()
-            rfirst = b.drop_duplicates("rkey").set_index("rkey").loc[rk]
-            li = lk.get_indexer(b.lkey).astype(np.int64)
-            rj = rk.get_indexer(b.rkey).astype(np.int64)
-            yield _best_in_block(list(lk), lsorted, list(rk), rfirst.rsorted.tolist(),
-                                 rfirst.rid.tolist(), li, rj, threshold)
+            buf.append(b)
+            n += len(b)
+            if n >= SCORE_CHUNK:
+                yield score(pd.concat(buf, ignore_index=True))
+                buf, n = [], 0
+        if buf:
+            yield score(pd.concat(buf, ignore_index=True))
 
     scored = cands.mapInPandas(score_batches, MATCH_SCHEMA)
     return _pick_best(scored)

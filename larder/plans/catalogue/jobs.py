@@ -194,6 +194,14 @@ def blocked_match_figures(spark: SparkSession, data_dir: str) -> dict:
     }
 
 
+def registry_match_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: distinct keys, candidate pairs, exact and blocked matches, and blocked recall."""
+    figures = blocked_match_figures(spark, data_dir)
+    cols = ["left_keys", "right_keys", "candidate_pairs", "exact_matches", "blocked_matches"]
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in cols] + [T.StructField("recall", T.DoubleType())])
+    return spark.createDataFrame([tuple(int(figures[c]) for c in cols) + (float(figures["recall"]),)], schema)
+
+
 # ---------------------------------------------------------------- entities
 
 def _matched_registry(spark, data_dir, mode="exact") -> DataFrame:
@@ -203,12 +211,21 @@ def _matched_registry(spark, data_dir, mode="exact") -> DataFrame:
     return registry_matches(spark, data_dir, mode).join(reg, "registry_url")
 
 
-def _entity_base(spark, data_dir, mode="exact", matched: DataFrame | None = None) -> DataFrame:
-    """Current listings with latest nutrition and registry match columns (flat)."""
+def _entity_base(spark, data_dir, mode="exact", matched: DataFrame | None = None,
+                 with_registry: bool = True) -> DataFrame:
+    """Current listings with latest nutrition and registry match columns (flat).
+
+    Without the registry (for queries that never read it) the match columns are
+    null and the similarity join is not planned at all.
+    """
     cur = current_listings(tables.listings(spark, data_dir).drop("raw_data"))
     nut = latest_primary_nutrition(tables.nutrition_facts(spark, data_dir), ENTITY_NUTRIENTS)
     nut = nut.select(F.col("product_ref"), *[F.col(n).alias(f"n_{n}") for n in ENTITY_NUTRIENTS])
     base = cur.join(nut, cur.retailer_product_id == nut.product_ref, "left")
+    if not with_registry:
+        return base.select("*", *[F.lit(None).cast(t).alias(c) for c, t in [
+            ("registry_url", "string"), ("registry_name", "string"), ("match_score", "double"),
+            ("r_brand", "string"), ("r_certification", "string"), ("r_subcategory", "string")]])
     if matched is None:
         matched = _matched_registry(spark, data_dir, mode)
     return base.join(matched, "product_id", "left")
@@ -387,7 +404,8 @@ def entity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue products per non-empty category, largest first (ties by name)."""
-    cat = catalogue_rows(spark, data_dir).select("category")
+    base = _entity_base(spark, data_dir, with_registry=False)
+    cat = catalogue_rows(spark, data_dir, base=base).select("category")
     return (cat.where(F.col("category").isNotNull() & (F.col("category") != ""))
             .groupBy("category").agg(F.count("*").alias("products"))
             .orderBy(F.desc("products"), F.asc("category")))
@@ -436,4 +454,5 @@ def search_products(cat: DataFrame, search: str | None = None, category: str | N
 
 def product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """First page of available products (the default search)."""
-    return search_products(catalogue_rows(spark, data_dir))
+    base = _entity_base(spark, data_dir, with_registry=False)
+    return search_products(catalogue_rows(spark, data_dir, base=base))
