@@ -211,6 +211,12 @@ def _matched_registry(spark, data_dir, mode="exact") -> DataFrame:
     return registry_matches(spark, data_dir, mode).join(reg, "registry_url")
 
 
+CATALOGUE_SOURCE_COLUMNS = [
+    "product_id", "capture_id", "scraped_at", "retailer_product_id", "product_name", "brand", "price_cad",
+    "category", "is_available", "size",
+]
+
+
 def _entity_base(spark, data_dir, mode="exact", matched: DataFrame | None = None,
                  with_registry: bool = True) -> DataFrame:
     """Current listings with latest nutrition and registry match columns (flat).
@@ -218,7 +224,8 @@ def _entity_base(spark, data_dir, mode="exact", matched: DataFrame | None = None
     Without the registry (for queries that never read it) the match columns are
     null and the similarity join is not planned at all.
     """
-    cur = current_listings(tables.listings(spark, data_dir).drop("raw_data"))
+    # Only the columns the catalogue reads enter the latest-row aggregate, so the scan is pruned.
+    cur = current_listings(tables.listings(spark, data_dir).select(*CATALOGUE_SOURCE_COLUMNS))
     nut = latest_primary_nutrition(tables.nutrition_facts(spark, data_dir), ENTITY_NUTRIENTS)
     nut = nut.select(F.col("product_ref"), *[F.col(n).alias(f"n_{n}") for n in ENTITY_NUTRIENTS])
     base = cur.join(nut, cur.retailer_product_id == nut.product_ref, "left")
