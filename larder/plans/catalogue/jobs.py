@@ -361,7 +361,8 @@ def entity_coverage_of(cat: DataFrame) -> DataFrame:
     )
 
 
-def build_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    match_mode: str = "exact") -> DataFrame:
     """Run the catalogue job end to end and return the written flat entity table.
 
     Layers go under out_dir (default: a fresh folder under spark.checkpoint.dir):
@@ -385,7 +386,9 @@ def build_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ).select("*", "m.size_value", "m.size_unit", "m.pack_count").drop("m")
     enriched.write.mode("overwrite").parquet(os.path.join(out, "enriched"))
     # The similarity join runs once; entities and the flat table both read its written result.
-    _matched_registry(spark, data_dir).write.mode("overwrite").parquet(os.path.join(out, "registry_matches"))
+    # match_mode "blocked" bounds the candidate pairs for very large feeds (see registry_match_figures).
+    _matched_registry(spark, data_dir, match_mode).write.mode("overwrite").parquet(
+        os.path.join(out, "registry_matches"))
     matched = spark.read.parquet(os.path.join(out, "registry_matches"))
     base = _entity_base(spark, data_dir, matched=matched)
     base.write.mode("overwrite").parquet(os.path.join(out, "entity_base"))
