@@ -261,9 +261,20 @@ def entities(spark: SparkSession, data_dir: str, base: DataFrame | None = None)
     )
 
 
-def entity_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested catalogue entity per current listing."""
-    return entities(spark, data_dir).select("canonical_id", "product_id", "name", "nutrition", "registry", "sources")
+ENTITY_COLUMNS = ["canonical_id", "product_id", "name", "nutrition", "registry", "sources"]
+
+
+def entity_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Nested catalogue entity per current listing, written as JSON lines and as a flat table.
+
+    Returns the nested entities read back from the JSON lines with their declared schema.
+    """
+    out = out_dir or os.path.join(checkpoint_root(spark), f"entities-{uuid.uuid4().hex}")
+    nested = entities(spark, data_dir).select(*ENTITY_COLUMNS)
+    nested.write.mode("overwrite").json(os.path.join(out, "entities_jsonl"))
+    back = spark.read.schema(nested.schema).json(os.path.join(out, "entities_jsonl"))
+    flatten_entities(back).write.mode("overwrite").parquet(os.path.join(out, "entities_flat"))
+    return back
 
 
 def flatten_entities(nested: DataFrame) -> DataFrame:
