@@ -1,8 +1,8 @@
 """Session settings shared by the jobs and a helper for the checkpoint folder."""
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,27 +26,36 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "larde
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir.
+    """The shared folder named by spark.checkpoint.dir, with its scheme as configured.
 
-    On a cluster this setting must point at shared storage. Only when it is unset
-    (a local run or a test) do we create a private folder and register it as the
-    context's checkpoint folder.
+    On a cluster this setting must point at storage that every executor reaches.
+    Only a session with a local master may leave it unset; it then gets a private
+    folder, registered as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="larder-ckpt-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="larder-ckpt-"))
+        root = context.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh subfolder of the checkpoint root for one job's written layers."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, name)
-    return path
+    """A new folder path for one run of a job, under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Later steps then start from files: nothing is computed twice, and a lost executor
+    costs only the tasks it was running.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
