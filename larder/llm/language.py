@@ -131,9 +131,9 @@ class LanguageModel:
             for i in range(0, len(letters), LONGEST_WORD):
                 parts.append(letters[i:i + LONGEST_WORD])
                 owners.append(n)
-        for i in range(0, len(parts), 20_000):
-            some = Lattice(parts[i:i + 20_000], self.pieces)
-            np.add.at(rows, owners[i:i + 20_000], np.column_stack([np.log(some.likelihoods(self.probs)), np.ones(some.words)]))
+        for i in range(0, len(parts), 5_000):
+            some = Lattice(parts[i:i + 5_000], self.pieces)
+            np.add.at(rows, owners[i:i + 5_000], np.column_stack([np.log(some.likelihoods(self.probs)), np.ones(some.words)]))
         return rows
 
     def predict(self, texts) -> Iterator[tuple[str, float]]:
@@ -163,7 +163,7 @@ def train(labelled: DataFrame, model_file: str, sample_docs: int = 1000, most_wo
     spelled, word = np.unique(top["word"].to_numpy(str), return_inverse=True)
     counts = np.zeros((len(spelled), len(languages)))
     counts[word, np.searchsorted(languages, top["lang"])] = top["count"]
-    blocks = [(Lattice(list(map(str, spelled[i:i + 20_000])), pieces), counts[i:i + 20_000]) for i in range(0, len(spelled), 20_000)]
+    blocks = [(Lattice(list(map(str, spelled[i:i + 5_000])), pieces), counts[i:i + 5_000]) for i in range(0, len(spelled), 5_000)]
     for _ in range(rounds if languages else 0):
         uses = sum(block.expected(probs, seen) for block, seen in blocks)
         shared = uses.sum(1, keepdims=True) / uses.sum()

@@ -36,14 +36,20 @@ NUMBERED_TOGETHER = 1_000_000
 MARKS = "".join(set(string.punctuation) - {"'"})
 
 
-class _Known(dict):
-    """A dictionary that computes a missing value once."""
+class Known(dict):
+    """Remembers computed values: the latest `most` to `2 * most` that were asked for."""
 
-    def __init__(self, compute) -> None:
-        self.compute = compute
+    def __init__(self, compute, most: int) -> None:
+        self.compute, self.most, self.older = compute, most, {}
 
     def __missing__(self, key):
-        self[key] = value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
         return value
 
 
@@ -62,11 +68,11 @@ class FastTokenizer:
     go straight to the merge model; all others take the tokenizer's whole path.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 1_000_000) -> None:
+    def __init__(self, tokenizer_file: str, most: int = 250_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core already
-        self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.merge, self.letters = self.tokenizer.model.tokenize, _byte_letters()
-        self.words, self.parts = _Known(self._word), _Known(self._part)
+        self.words, self.parts = Known(self._word, most), Known(self._part, most // 2)
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -84,9 +90,6 @@ class FastTokenizer:
         return self._ids(word)
 
     def encode(self, text: str) -> bytes:
-        if len(self.words) > self.most:
-            self.words.clear()
-            self.parts.clear()
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 

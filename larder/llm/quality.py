@@ -81,6 +81,8 @@ class QualityModel:
 
 def _document_features(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct features and their weights in its average."""
+    if len(texts) > 100:
+        return [doc for i in range(0, len(texts), 100) for doc in _document_features(texts[i:i + 100])]
     table = WordRows(lambda words: np.zeros(len(words)))
     numbered = list(table.texts(texts))
     features, starts = word_features(list(table.numbers))
@@ -94,7 +96,7 @@ def _document_features(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         where = np.append(where, REPEATED)
         value = np.append(value, np.count_nonzero(words[1:] == words[:-1])) / max(1, len(words))
         where, slot = np.unique(where, return_inverse=True)
-        docs.append((where, np.bincount(slot, value)))
+        docs.append((where.astype(np.int32), np.bincount(slot, value).astype(np.float32)))
     return docs
 
 
@@ -131,7 +133,7 @@ def fit(texts: list[str], labels: np.ndarray, dims: int = 8, epochs: int = 8, ra
     return QualityModel(vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_docs: int = 2000) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, sample_docs: int = 1500) -> QualityModel:
     """Learn `labels.quality` (0 or 1) from texts of `docs`.
 
     About `sample_docs` documents of each label are used at most. Where a document has

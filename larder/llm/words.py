@@ -36,7 +36,7 @@ class WordRows:
     table starts anew, which bounds its memory and changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], most: int = 1_000_000, batch: int = 300_000) -> None:
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], most: int = 400_000, batch: int = 200_000) -> None:
         self.compute, self.most, self.batch = compute, most, batch
         self._clear()
 
