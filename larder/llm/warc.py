@@ -140,5 +140,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id", F.when(page_id != "", page_id).cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest",
         "response.record_type", "response.refers_to")
     stored_at = captures.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"))
-    return captures.join(stored_at, "refers_to", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("first_page").alias("refers_to"))
+    # Responses look themselves up, so that rows without a reference don't all meet in one task.
+    looked_up = captures.withColumn("refers_to", F.coalesce("refers_to", "record_id"))
+    return looked_up.join(stored_at, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.when(F.col("record_type") == "revisit", F.col("first_page")).alias("refers_to"))
