@@ -57,8 +57,8 @@ def col_(c) -> Column:
 
 
 def trim_ws(c) -> Column:
-    """Trim white space (spaces, tabs, newlines) at both ends."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    """Trim white space (spaces of any kind, tabs, newlines) at both ends."""
+    return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
 
 
 def blank_to_null(c) -> Column:
@@ -89,8 +89,8 @@ def display_key(c) -> Column:
 
 
 def exact_key(c) -> Column:
-    k = F.regexp_replace(F.lower(col_(c)), r"[^a-z0-9\s]", "")
-    return trim_ws(F.regexp_replace(k, r"\s+", " "))
+    k = F.regexp_replace(F.lower(col_(c)), r"(?U)[^a-z0-9\s]", "")
+    return trim_ws(F.regexp_replace(k, r"(?U)\s+", " "))
 
 
 _SIZE_PHRASE = r"\d+(?:[.,]\d+)?\s*(?:" + "|".join(SIZE_WORDS) + r")\b"
@@ -105,8 +105,8 @@ def fuzzy_key(name, brand) -> Column:
         b.isNotNull() & n.startswith(b) & (F.length(rest) >= 3), rest
     ).otherwise(n)
     k = F.regexp_replace(stripped, "(?i)" + _SIZE_PHRASE, "")
-    k = F.regexp_replace(k, r"[^\p{L}\p{N}_\s'-]", " ")
-    return trim_ws(F.regexp_replace(k, r"\s+", " "))
+    k = F.regexp_replace(k, r"(?U)[^\p{L}\p{N}_\s'-]", " ")
+    return trim_ws(F.regexp_replace(k, r"(?U)\s+", " "))
 
 
 def sorted_tokens(c) -> Column:
@@ -117,13 +117,13 @@ def sorted_tokens(c) -> Column:
 def normalize_text(c) -> Column:
     """Lowercase, strip symbols, collapse spaces, expand abbreviations; empty gives null."""
     s = trim_ws(F.lower(col_(c)))
-    s = F.regexp_replace(s, r"[^\p{L}\p{N}_\s/\\.-]", "")
-    s = F.regexp_replace(s, r"\s+", " ")
+    s = F.regexp_replace(s, r"(?U)[^\p{L}\p{N}_\s/\\.-]", "")
+    s = F.regexp_replace(s, r"(?U)\s+", " ")
     for short, full in ABBREVIATIONS:
         # A token is bounded by start, end or a space; "w/" may also run into a word.
         follow = r"(?=$| |\p{L})" if short == "w/" else r"(?=$| )"
         s = F.regexp_replace(s, r"(^| )" + short + follow, "$1" + full)
-    s = trim_ws(F.regexp_replace(s, r"\s+", " "))
+    s = trim_ws(F.regexp_replace(s, r"(?U)\s+", " "))
     return F.when(col_(c).isNull() | (col_(c) == ""), F.lit(None)).otherwise(
         F.when(s == "", F.lit(None)).otherwise(s)
     )

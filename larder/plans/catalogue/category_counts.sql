@@ -4,7 +4,7 @@ WITH cur AS (
     SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY scraped_at DESC, capture_id DESC) AS rn
     FROM listings WHERE product_id IS NOT NULL) WHERE rn = 1
 ), c AS (
-  SELECT regexp_replace(category, '^\s+|\s+$', '', 'g') AS t FROM cur
+  SELECT regexp_replace(category, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') AS t FROM cur
 ), cat AS (
   SELECT CASE WHEN t IS NULL OR t = '' THEN NULL
               ELSE array_to_string(list_transform(string_split(lower(t), ''),

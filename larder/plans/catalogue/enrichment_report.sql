@@ -1,10 +1,10 @@
 -- Enrichment rates over all listings.
 WITH d AS (
-  SELECT DISTINCT regexp_replace(lower(brand), '^\s+|\s+$', '', 'g') AS k FROM brand_directory
+  SELECT DISTINCT regexp_replace(lower(brand), '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') AS k FROM brand_directory
 ), e AS (
   SELECT l.*,
-    coalesce(regexp_replace(lower(l.brand), '^\s+|\s+$', '', 'g') IN (SELECT k FROM d WHERE k <> ''), false) AS hit,
-    regexp_replace(l.size, '^\s+|\s+$', '', 'g') AS s
+    coalesce(regexp_replace(lower(l.brand), '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') IN (SELECT k FROM d WHERE k <> ''), false) AS hit,
+    regexp_replace(l.size, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') AS s
   FROM listings l
 ), m AS (
   SELECT e.*,
@@ -21,5 +21,5 @@ SELECT count(*) AS rows,
   count(*) FILTER (WHERE s <> '' AND m1 AND v1 IS NOT NULL) / count(*) AS multipack_rate,
   count(*) FILTER (WHERE coalesce(has_pack, false)) / count(*) AS pack_type_rate,
   count(*) FILTER (WHERE category IS NULL OR category = '') / count(*) AS null_category_rate,
-  count(DISTINCT CASE WHEN hit THEN regexp_replace(lower(brand), '^\s+|\s+$', '', 'g') END) AS matched_brands
+  count(DISTINCT CASE WHEN hit THEN regexp_replace(lower(brand), '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') END) AS matched_brands
 FROM m

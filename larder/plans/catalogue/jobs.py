@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions import sizes, text
+from larder.functions import amounts, sizes, text
 from larder.operators import fuzzy
 from larder.operators.joins import (
     flag_brand_exact, flag_brand_prefix, latest_primary_nutrition, primary_nutrition,
@@ -65,7 +65,7 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         *[(100.0 * F.count_if(F.col(c).isNull()) / F.count("*")).alias(f"null_pct_{c}") for c in sparse],
     )
     from_name = (tables.listings(spark, data_dir)
-                 .select(sizes.resolve_total_size("size", "product_name").alias("t"))
+                 .select(amounts.total_size("size", "product_name").alias("t"))
                  .agg(F.count_if("t.size_from_name").alias("size_from_name")))
     return _one_row_join(agg, from_name).select(
         "rows", "with_calories", (F.col("rows") - F.col("with_calories")).alias("without_calories"),

@@ -1,7 +1,7 @@
 -- Missing flag and trimmed, title-cased category of each listing.
 WITH t AS (
   SELECT capture_id, category,
-         regexp_replace(category, '^\s+|\s+$', '', 'g') AS c
+         regexp_replace(category, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') AS c
   FROM listings
 )
 SELECT capture_id,

@@ -1,7 +1,7 @@
 -- Validated listing fields.
 SELECT capture_id,
   round(price_cad, 2) AS price,
-  nullif(regexp_replace(upper(retailer_product_id), '^\s+|\s+$', '', 'g'), '') AS sku,
+  nullif(regexp_replace(upper(retailer_product_id), '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g'), '') AS sku,
   CASE WHEN starts_with(image_url, 'http://') OR starts_with(image_url, 'https://') THEN image_url END AS image_url,
   CASE WHEN product_name IS NULL THEN NULL
        WHEN regexp_matches(product_name, '(\d+[\s-]*(?:g|kg|ml|l|oz|lb|count|pack|pieces?))', 'i')

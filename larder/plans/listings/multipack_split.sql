@@ -1,6 +1,6 @@
 -- Per-item size, unit and pack count read from the start of the size field.
 WITH s AS (
-  SELECT capture_id, regexp_replace(size, '^\s+|\s+$', '', 'g') AS s FROM listings
+  SELECT capture_id, regexp_replace(size, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') AS s FROM listings
 ), m AS (
   SELECT capture_id, s,
     regexp_matches(s, '^(\d+)\s*x\s*([\d.,]+)\s*(g|kg|ml|l|oz|lb)\b', 'i') AS m1,

@@ -22,7 +22,7 @@ WITH b AS (
     WHERE json_extract_string(j, '$.sku') IS NOT NULL AND ends_with(pp.url, '/' || json_extract_string(j, '$.sku')))
   WHERE rn = 1
 ), l AS (
-  SELECT *, (product_name IS NULL OR regexp_replace(product_name, '^\s+|\s+$', '', 'g') = '')
+  SELECT *, (product_name IS NULL OR regexp_replace(product_name, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') = '')
             AND product_id IS NOT NULL AND retailer_product_id IS NOT NULL AS stub
   FROM listings
 )

@@ -1,7 +1,7 @@
 -- First listing per product id, or per exact name key without an id.
 WITH k AS (
   SELECT capture_id,
-         CASE WHEN product_id IS NOT NULL AND product_id <> '' THEN product_id ELSE regexp_replace(regexp_replace(regexp_replace(lower(product_name), '[^a-z0-9\s]', '', 'g'), '\s+', ' ', 'g'), '^\s+|\s+$', '', 'g') END AS dedup_key,
+         CASE WHEN product_id IS NOT NULL AND product_id <> '' THEN product_id ELSE regexp_replace(regexp_replace(regexp_replace(lower(product_name), '[^a-z0-9\s\x{A0}]', '', 'g'), '[\s\x{A0}]+', ' ', 'g'), '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') END AS dedup_key,
          product_id, product_name, price_cad
   FROM listings
 )

@@ -23,5 +23,5 @@ SELECT capture_id, product_id, retailer_product_id, product_name, brand, price_c
             ELSE json_extract_string(last_cat, '$') END AS category,
        is_available, scraped_at
 FROM p
-WHERE (product_id IS NOT NULL AND regexp_replace(product_id, '^\s+|\s+$', '', 'g') <> '')
-   OR (retailer_product_id IS NOT NULL AND regexp_replace(retailer_product_id, '^\s+|\s+$', '', 'g') <> '')
+WHERE (product_id IS NOT NULL AND regexp_replace(product_id, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') <> '')
+   OR (retailer_product_id IS NOT NULL AND regexp_replace(retailer_product_id, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') <> '')

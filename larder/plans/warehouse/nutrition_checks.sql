@@ -1,7 +1,7 @@
 -- Missing ids fail; calorie and macro coverage under thresholds warn.
 WITH a AS (
   SELECT count(*) AS n,
-         count(*) FILTER (WHERE product_ref IS NULL OR regexp_replace(product_ref, '^\s+|\s+$', '', 'g') = '') AS missing,
+         count(*) FILTER (WHERE product_ref IS NULL OR regexp_replace(product_ref, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') = '') AS missing,
          count(*) FILTER (WHERE calories IS NOT NULL AND NOT isnan(calories)) AS cal,
          count(*) FILTER (WHERE fat_g IS NOT NULL AND NOT isnan(fat_g)) AS fat,
          count(*) FILTER (WHERE sodium_mg IS NOT NULL AND NOT isnan(sodium_mg)) AS sod,

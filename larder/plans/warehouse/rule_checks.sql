@@ -1,9 +1,9 @@
 -- Violations of the declared listing rules.
 WITH a AS (
-  SELECT count(*) FILTER (WHERE product_id IS NULL OR regexp_replace(product_id, '^\s+|\s+$', '', 'g') = '') AS r_pid, count(*) FILTER (WHERE retailer_product_id IS NULL OR regexp_replace(retailer_product_id, '^\s+|\s+$', '', 'g') = '') AS r_rid, count(*) FILTER (WHERE brand IS NULL OR regexp_replace(brand, '^\s+|\s+$', '', 'g') = '') AS r_brand,
-         count(*) FILTER (WHERE product_name IS NULL OR regexp_replace(product_name, '^\s+|\s+$', '', 'g') = '') AS r_name, count(*) FILTER (WHERE is_available IS NULL) AS r_avail,
+  SELECT count(*) FILTER (WHERE product_id IS NULL OR regexp_replace(product_id, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') = '') AS r_pid, count(*) FILTER (WHERE retailer_product_id IS NULL OR regexp_replace(retailer_product_id, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') = '') AS r_rid, count(*) FILTER (WHERE brand IS NULL OR regexp_replace(brand, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') = '') AS r_brand,
+         count(*) FILTER (WHERE product_name IS NULL OR regexp_replace(product_name, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') = '') AS r_name, count(*) FILTER (WHERE is_available IS NULL) AS r_avail,
          count(*) FILTER (WHERE price_cad IS NULL) AS r_price,
-         count(*) FILTER (WHERE product_name IS NOT NULL AND length(regexp_replace(product_name, '^\s+|\s+$', '', 'g')) < 3) AS len_name,
+         count(*) FILTER (WHERE product_name IS NOT NULL AND length(regexp_replace(product_name, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g')) < 3) AS len_name,
          count(*) FILTER (WHERE price_cad < 0) AS min_price
   FROM listings
 ), d AS (
