@@ -42,7 +42,7 @@ DRAWS = 1 << 16
 class PieceCoder:
     """Cuts texts into pieces of one vocabulary and joins them again."""
 
-    def __init__(self, model_file: str, dropout: float = 0.0, seed: int = 0, most: int = 250_000) -> None:
+    def __init__(self, model_file: str, dropout: float = 0.0, seed: int = 0, most: int = 150_000) -> None:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = range(model.get_piece_size())
         drawn = hashlib.shake_128(f"merge dropout {seed}".encode()).digest(4 * DRAWS)
@@ -124,13 +124,14 @@ class PieceCoder:
 
 
 def encode_pieces(text: Column, model_file: str, dropout: float = DROPOUT, seed: int = 0) -> Column:
-    """The piece numbers of each text, as little-endian 32-bit numbers."""
+    """A struct for each text: `ids`, its pieces as little-endian 32-bit numbers, and `lossless`, whether they decode to it."""
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, lossless boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = kept(("pieces", model_file, dropout, seed), lambda: PieceCoder(model_file, dropout, seed))
         for texts in batches:
-            yield pd.Series([coder.encode(text or "") for text in texts], dtype=object)
+            ids = [coder.encode(text or "") for text in texts]
+            yield pd.DataFrame({"ids": ids, "lossless": [coder.decode(i) == (text or "") for i, text in zip(ids, texts)]})
 
     return encode.asNondeterministic()(text)
 
@@ -150,7 +151,5 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document as pieces with merge dropout, and whether they decode to the same text."""
     model_file = model_file or vocabulary_file(VOCABULARY)
-    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = docs.withColumn("ids", encode_pieces(F.col("text"), model_file))
-    back = coded.withColumn("decoded", decode_pieces(F.col("ids"), model_file))
-    return back.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), "ids", (F.col("decoded") == F.col("text")).alias("lossless"))
+    coded = table(spark, data_dir, "documents").select("doc_id", encode_pieces(F.col("text"), model_file).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_pieces"), "coded.ids", "coded.lossless")
