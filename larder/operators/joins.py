@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast, nutrition lookups, directory flags."""
+"""Join helpers: nutrition lookups, directory flags."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
@@ -7,14 +7,6 @@ from pyspark.sql import functions as F
 from larder.functions.text import trim_ws
 from larder.sources.tables import NUTRIENTS, PRIMARY_SOURCE
 
-# Largest side, in rows, that we ship to every task. Beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` only after counting it; past the limit, leave the join to the planner."""
-    return F.broadcast(df) if df.count() <= limit_rows else df
-
 
 def nan_to_null(df: DataFrame, cols) -> DataFrame:
     return df.select(*[
@@ -43,7 +35,7 @@ def directory_keys(directory: DataFrame) -> DataFrame:
 
 
 def flag_brand_exact(df: DataFrame, directory: DataFrame, brand: str = "brand", out: str = "in_directory") -> DataFrame:
-    keys = bounded_broadcast(directory_keys(directory)).withColumn("_hit", F.lit(True))
+    keys = directory_keys(directory).withColumn("_hit", F.lit(True))
     b = trim_ws(F.lower(F.col(brand)))
     joined = df.withColumn("_bkey", b).join(keys, F.col("_bkey") == F.col("dir_key"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_hit"), F.lit(False))).drop("_bkey", "dir_key", "_hit")
@@ -65,7 +57,7 @@ def flag_brand_prefix(df: DataFrame, directory: DataFrame, key: str, brand: str
     A theta join made an equi-join: each brand is exploded into its few
     word-boundary prefixes, which are looked up in the (broadcast) directory.
     """
-    keys = bounded_broadcast(directory_keys(directory)).withColumn("_hit", F.lit(True))
+    keys = directory_keys(directory).withColumn("_hit", F.lit(True))
     exploded = df.select(key, F.explode_outer(brand_prefixes(brand)).alias("_cand"))
     hits = (exploded.join(keys, F.col("_cand") == F.col("dir_key"), "left")
             .groupBy(key).agg(F.coalesce(F.max("_hit"), F.lit(False)).alias(out)))

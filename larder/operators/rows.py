@@ -46,20 +46,19 @@ def current_listings_nonblank(listings: DataFrame) -> DataFrame:
     )
 
 
-def dense_sequence(df: DataFrame, order: Sequence[str], out: str = "seq", buckets: int = 64) -> DataFrame:
+def dense_sequence(df: DataFrame, order: Sequence[str], out: str = "seq", range_rows: int = 500_000) -> DataFrame:
     """Number rows 1..n in `order` without pulling the table into one task.
 
-    The first order column is cut into ranges by approximate quantiles; rows are
+    The first order column is cut into ranges of about `range_rows` rows by approximate quantiles; rows are
     counted per range (a tiny table), a running sum of those counts gives each
     range's offset, and row_number within a range adds the rest. Only the
     per-range counts meet in one place.
     """
     first = order[0]
+    buckets = df.count() // range_rows + 1
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(df.approxQuantile(first, probs, 0.001))) if buckets > 1 else []
-    bucket = F.lit(0)
-    for i, c in enumerate(cuts):
-        bucket = F.when(F.col(first) > F.lit(c), F.lit(i + 1)).otherwise(bucket)
+    bucket = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col(first))) if cuts else F.lit(0)
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").count()
     offsets = counts.select(

@@ -40,11 +40,11 @@ def snapshot_layers(spark: SparkSession, data_dir: str, as_of: dt.datetime | Non
     Dynamic partition overwrite: rerunning the same as_of replaces that snapshot
     only. Returns one row per source with the rows written.
     """
-    as_of = (as_of or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     if as_of.tzinfo is not None:
         as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
     root = root or _root(spark, "snapshots/listings")
-    stamp = as_of.strftime("%Y%m%dT%H%M%S")
+    stamp = as_of.strftime("%Y%m%dT%H%M%S.%f")
     lst = tables.listings(spark, data_dir).withColumn("snapshot_ts", F.lit(stamp))
     (lst.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source", "snapshot_ts").parquet(root))

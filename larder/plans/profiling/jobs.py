@@ -30,7 +30,7 @@ TOP_BUCKETS = 64
 
 def _pct(num, den, places: int):
     """100 * num / den rounded half-up on exact decimals."""
-    return F.round(F.lit(100).cast("decimal(38,0)") * num.cast("decimal(38,0)") / den, places).cast("double")
+    return F.round(F.lit(100).cast("decimal(38,0)") * num.cast("decimal(38,0)") / F.nullif(den.cast("decimal(38,0)"), F.lit(0)), places).cast("double")
 
 
 def land_raw_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None,

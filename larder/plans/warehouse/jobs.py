@@ -302,7 +302,7 @@ def variants_of(listings: DataFrame) -> DataFrame:
     qty = F.coalesce("q.quantity_raw", F.lit(0.0))
     price = F.nullif("price_cad", F.lit(0.0))
     # Decimal division, so half-up rounding sees 4.05 / 24 as 0.16875, not 0.168749999...
-    ratio = price.cast("decimal(24,8)") / qty.cast("decimal(24,8)")
+    ratio = F.try_divide(price.try_cast("decimal(24,8)"), qty.try_cast("decimal(24,8)"))
     ppu = F.when(price.isNotNull() & (qty != 0), F.round(ratio, 4).cast("double"))
     return v.select(
         F.concat(F.lit("VAR-"), "product_id").alias("variant_id"), "product_id", "product_name",
@@ -495,9 +495,9 @@ def checks_of_nutrition(nutrition: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("check_name"), value.cast("double").alias("value"), status.alias("status"))
 
     rows = [row("missing_id", F.col("missing"), F.when(F.col("missing") > 0, "FAIL").otherwise("PASS")),
-            row("calories_coverage", F.col("calories") / n,
-                F.when(F.col("calories") / n > 0.6, "PASS").otherwise("WARN"))]
-    rows += [row(f"{c}_coverage", F.col(c) / n, F.when(F.col(c) / n > 0.5, "PASS").otherwise("WARN"))
+            row("calories_coverage", F.try_divide(F.col("calories"), n),
+                F.when(F.try_divide(F.col("calories"), n) > 0.6, "PASS").otherwise("WARN"))]
+    rows += [row(f"{c}_coverage", F.try_divide(F.col(c), n), F.when(F.try_divide(F.col(c), n) > 0.5, "PASS").otherwise("WARN"))
              for c in ["fat_g", "sodium_mg", "carbohydrate_g", "protein_g"]]
     rows.append(row("dataset", n, F.when((n > 0) & (F.col("missing") == 0), "PASS").otherwise("FAIL")))
     return agg.select(_status_rows(*rows))

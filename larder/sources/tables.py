@@ -90,7 +90,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def table_exists(data_dir: str, name: str) -> bool:
-    return os.path.exists(table_path(data_dir, name))
+    """Whether the table is there, asked of the file system that holds it."""
+    spark = SparkSession.active()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def listings(spark, data_dir):
