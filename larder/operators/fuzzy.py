@@ -1,5 +1,8 @@
 """Best-match similarity joins between product name keys.
 
+Keys with the same words in any order score 100, which nothing can beat: an
+equality join resolves them first, and only the other left keys are compared.
+
 Exact mode scores every pair that could reach the threshold. Pairs are never
 materialised as rows: both sides are reduced to distinct keys, cut into tiles
 of bounded size by key length (a pair whose lengths differ too much cannot
@@ -92,13 +95,24 @@ def prepare_right(df: DataFrame, key: str, rid: str) -> DataFrame:
             .withColumn("rsorted", sorted_tokens("rkey")).withColumn("rlen", F.length("rkey")))
 
 
+def _same_words(left: DataFrame, lkey: str, right: DataFrame, rkey: str, rid: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Both sides' distinct keys, and the matches of left keys whose words equal those of a right key.
+
+    The left keys have a column `same`, null for those that are still to be compared.
+    """
+    R = materialize(prepare_right(right, rkey, rid))
+    first = R.groupBy(F.col("rsorted").alias("lsorted")).agg(F.min_by(F.struct("rkey", "rid"), "rid").alias("same"))
+    L = materialize(prepare_left(left, lkey).join(first, "lsorted", "left"))
+    same = L.where(F.col("same").isNotNull()).select("lkey", "same.rkey", "same.rid", F.lit(100.0).alias("score"))
+    return L, R, same
+
+
 def exact_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, rid: str,
                      threshold: int = THRESHOLD, tile: int = 2000) -> DataFrame:
     """Best right key per distinct left key over all pairs: columns lkey, rkey, rid, score."""
     spark = left.sparkSession
-    # Distinct keys are read several times below (histograms, tiles); checkpoint them once.
-    L = materialize(prepare_left(left, lkey))
-    R = materialize(prepare_right(right, rkey, rid))
+    L, R, same = _same_words(left, lkey, right, rkey, rid)
+    L = L.where(F.col("same").isNull())
     # Key-length histograms: one row per distinct length, so tiny and safe to collect.
     nl = {r[0]: r[1] for r in L.groupBy("llen").count().collect()}
     nr = {r[0]: r[1] for r in R.groupBy("rlen").count().collect()}
@@ -111,7 +125,7 @@ def exact_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, ri
         kl, kr = math.ceil(cl / tile), math.ceil(total / tile)
         plan += [(la, lb, kl, kr) for lb in lbs]
     if not plan:
-        return spark.createDataFrame([], MATCH_SCHEMA)
+        return same
     plan_df = F.broadcast(spark.createDataFrame(plan, "la int, lb int, kl int, kr int"))
     # Built separately from plan_df so the two sides of the cogroup share no lineage.
     left_plan = F.broadcast(spark.createDataFrame(sorted({(a, k1, k2) for a, _, k1, k2 in plan}),
@@ -138,7 +152,7 @@ def exact_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, ri
     scored = (lrep.groupBy("la", "lchunk", "rchunk")
               .cogroup(rrep.groupBy("la", "lchunk", "rchunk"))
               .applyInPandas(score_tile, MATCH_SCHEMA))
-    return _pick_best(scored)
+    return _pick_best(scored).unionByName(same)
 
 
 def rare_tokens(keys: DataFrame, key: str, stats: DataFrame, per_key: int) -> DataFrame:
@@ -151,27 +165,27 @@ def rare_tokens(keys: DataFrame, key: str, stats: DataFrame, per_key: int) -> Da
 
 
 def blocked_candidates(left: DataFrame, lkey: str, right: DataFrame, rkey: str, rid: str,
-                       per_key: int = 2) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Candidate (lkey, rkey) pairs sharing a rare token, plus the prepared sides."""
-    L = materialize(prepare_left(left, lkey))
-    R = materialize(prepare_right(right, rkey, rid))
-    lt = L.select("lkey", F.explode(F.array_distinct(F.split("lkey", " "))).alias("tok"))
+                       per_key: int = 2) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Candidate (lkey, rkey) pairs sharing a rare token, the prepared sides, and the matches found without candidates."""
+    L, R, same = _same_words(left, lkey, right, rkey, rid)
+    rest = L.where(F.col("same").isNull()).drop("same")
+    lt = rest.select("lkey", F.explode(F.array_distinct(F.split("lkey", " "))).alias("tok"))
     rt = R.select("rkey", F.explode(F.array_distinct(F.split("rkey", " "))).alias("tok"))
     stats = (lt.groupBy("tok").agg(F.count("*").alias("nl"))
              .join(rt.groupBy("tok").agg(F.count("*").alias("nr")), "tok")
              .select("tok", (F.col("nl") * F.col("nr")).alias("cost")))
-    lb = rare_tokens(L, "lkey", stats, per_key)
+    lb = rare_tokens(rest, "lkey", stats, per_key)
     rb = rare_tokens(R, "rkey", stats, per_key)
     pairs = lb.join(rb, "tok").select("lkey", "rkey").distinct()
-    lens = pairs.join(L, "lkey").join(R, "rkey")
+    lens = pairs.join(rest, "lkey").join(R, "rkey")
     ok = 200 * F.least("llen", "rlen") >= THRESHOLD * (F.col("llen") + F.col("rlen"))
-    return lens.where(ok).select("lkey", "lsorted", "rkey", "rsorted", "rid"), L, R
+    return lens.where(ok).select("lkey", "lsorted", "rkey", "rsorted", "rid"), L, R, same
 
 
 def blocked_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, rid: str,
                        threshold: int = THRESHOLD, per_key: int = 2) -> DataFrame:
     """Best right key per left key among blocked candidates (same score and rules as exact)."""
-    cands, _, _ = blocked_candidates(left, lkey, right, rkey, rid, per_key)
+    cands, _, _, same = blocked_candidates(left, lkey, right, rkey, rid, per_key)
 
     def score(b: pd.DataFrame) -> pd.DataFrame:
         lk = pd.Index(b.lkey.unique())
@@ -199,4 +213,4 @@ def blocked_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str,
             yield score(pd.concat(buf, ignore_index=True))
 
     scored = cands.mapInPandas(score_batches, MATCH_SCHEMA)
-    return _pick_best(scored)
+    return _pick_best(scored).unionByName(same)

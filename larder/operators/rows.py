@@ -47,27 +47,33 @@ def current_listings_nonblank(listings: DataFrame) -> DataFrame:
 
 
 def dense_sequence(df: DataFrame, order: Sequence[str], out: str = "seq", range_rows: int = 500_000) -> DataFrame:
-    """Number rows 1..n in `order` without pulling the table into one task.
+    """Number rows 1..n in `order` without pulling the table into one task."""
+    return running_total(df, F.lit(1), order, out, range_rows)
 
-    The first order column is cut into ranges of about `range_rows` rows by approximate quantiles; rows are
-    counted per range (a tiny table), a running sum of those counts gives each
-    range's offset, and row_number within a range adds the rest. Only the
-    per-range counts meet in one place.
+
+def running_total(df: DataFrame, value: Column | str, order: Sequence[str], out: str, range_rows: int = 500_000) -> DataFrame:
+    """Add the sum of `value` (whole numbers) over all rows up to each one in `order`.
+
+    The first order column is cut into ranges of about `range_rows` rows by approximate quantiles; each
+    range is summed (a tiny table), a running sum of those gives each
+    range's offset, and a window within a range adds the rest. Only the
+    per-range sums meet in one place.
     """
+    value = F.col(value) if isinstance(value, str) else value
     first = order[0]
     buckets = df.count() // range_rows + 1
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(df.approxQuantile(first, probs, 0.001))) if buckets > 1 else []
     bucket = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col(first))) if cuts else F.lit(0)
     tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").count()
+    counts = tagged.groupBy("_bucket").agg(F.sum(value).alias("count"))
     offsets = counts.select(
         "_bucket",
         (F.sum("count").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, ["_offset"])
-    w = Window.partitionBy("_bucket").orderBy(*order)
+    w = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     numbered = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
-        out, (F.col("_offset") + F.row_number().over(w)).cast("long")
+        out, (F.col("_offset") + F.sum(value).over(w)).cast("long")
     )
     return numbered.drop("_bucket", "_offset")
 

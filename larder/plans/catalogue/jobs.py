@@ -182,7 +182,7 @@ def blocked_match_figures(spark: SparkSession, data_dir: str) -> dict:
     """Candidate pairs of the blocked match and its recall against the exact match."""
     left = _current_keys(spark, data_dir)
     right = _registry_keys(tables.registry(spark, data_dir))
-    cands, L, R = fuzzy.blocked_candidates(left, "fk", right, "fk", "url")
+    cands, L, R, _ = fuzzy.blocked_candidates(left, "fk", right, "fk", "url")
     exact = registry_fuzzy_match(spark, data_dir).select("product_id", "registry_url")
     blocked = registry_match_blocked(spark, data_dir).select("product_id", "registry_url")
     n_exact = exact.count()

@@ -155,19 +155,20 @@ def _page_products(batch: DataFrame) -> DataFrame:
     prods = product_fields(product_blocks(batch.select("page_id", "html")))
     return (prods.where(F.col("sku").isNotNull())
             .join(batch.select("page_id", "fetched_at"), "page_id")
-            .select(*PAGE_PRODUCT_COLUMNS, "fetched_at"))
+            .select(*PAGE_PRODUCT_COLUMNS, "fetched_at", "block_no"))
 
 
 def incremental_page_load(spark: SparkSession, data_dir: str, store: str | None = None,
                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """JSON-LD products of stored pages read as a stream; latest page per sku wins."""
+    """JSON-LD products of stored pages read as a stream; latest page per sku wins, and of its blocks the last."""
     run = _fresh(spark, "page-load")
     stream = read_table_stream(spark, data_dir, "product_pages", tables.PRODUCT_PAGES, max_files_per_trigger)
     empty = T.StructType([T.StructField(c, T.StringType()) for c in ["sku", "name", "brand"]]
                          + [T.StructField("price", T.DoubleType())]
                          + [T.StructField(c, T.StringType()) for c in ["currency", "availability"]]
-                         + [T.StructField("page_id", T.LongType()), T.StructField("fetched_at", T.TimestampType())])
+                         + [T.StructField("page_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
+                            T.StructField("block_no", T.IntegerType())])
     return merge_latest_stream(
-        stream, ["sku"], ["fetched_at", "page_id"], store or os.path.join(run, "table"),
+        stream, ["sku"], ["fetched_at", "page_id", "block_no"], store or os.path.join(run, "table"),
         checkpoint or os.path.join(run, "checkpoint"), prepare=_page_products, empty_schema=empty,
     ).select(*PAGE_PRODUCT_COLUMNS)

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.plans.warehouse.jobs import _run_dir
+from larder.session import materialize
 from larder.sources import tables
 
 RAW_FEEDS = ["listings", "offers", "nutrition_facts", "registry"]
@@ -83,6 +85,45 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_fields(tables.listings(spark, data_dir), PROFILED_FIELDS, "capture_id")
 
 
+FEEDS = ["listings", "offers", "nutrition_facts", "registry", "brand_directory"]
+
+
+def _as_text(field: T.StructField):
+    """The value as text that is equal for equal values only: lists as JSON, -0.0 as 0.0."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, T.ArrayType):
+        return F.to_json(c)
+    return (c + 0.0 if isinstance(field.dataType, T.DoubleType) else c).cast("string")
+
+
+def feed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every column of all feeds: missing values, distinct values and the five most common ones.
+
+    Null and '' are missing. An empty feed still has a row per column.
+    """
+    feeds = {name: tables.read_table(spark, data_dir, name) for name in FEEDS}
+    fields = spark.createDataFrame([(name, f.name) for name, df in feeds.items() for f in df.schema], "dataset string, field string")
+    values = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("dataset"), F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("field"), F.nullif(_as_text(f), F.lit("")).alias("value")) for f in df.schema])).alias("v"))
+        .select("dataset", "v.*") for name, df in feeds.items()])
+    key = ["dataset", "field"]
+    # Read twice below: totals over all values, ranks over the present ones.
+    counts = materialize(values.groupBy(*key, "value").agg(F.count("*").alias("n")))
+    totals = counts.groupBy(*key).agg(
+        F.sum("n").alias("total"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+        F.count("value").alias("distinct_values"))
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("n"), "value"))
+    top = (counts.where(F.col("value").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= TOP_VALUES)
+           .groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("rank", "n", "value"))).alias("top")))
+    share = _pct(F.col("missing"), F.col("total"), 1)
+    return (fields.join(totals, key, "left").fillna(0, ["total", "missing", "distinct_values"]).join(top, key, "left").select(
+        *key, "total", "missing", share.alias("missing_pct"), "distinct_values",
+        F.coalesce("top.n", F.array().cast("array<bigint>")).alias("top_counts"),
+        F.coalesce("top.value", F.array().cast("array<string>")).alias("top_values"),
+        F.coalesce(share > 50, F.lit(False)).alias("high_missing")))
+
+
 def _missing(field: T.StructField):
     c = F.col(field.name)
     if isinstance(field.dataType, T.StringType):
