@@ -6,7 +6,8 @@ of letters and digits, and their distinct word bigrams are compared by the Dice
 passage meets only the templates whose size allows it: an equality join on the number of bigrams.
 
 Cases: null and empty texts have no notice. Passages of one word have no bigram and never
-match. Of several matching templates the most similar one counts, then the first by name.
+match. Of several matching templates the most similar one counts, then the first by name. A repeated row
+has its notices again. Long passages are compared like short ones.
 """
 from __future__ import annotations
 
@@ -56,20 +57,21 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, similar:
     known = docs.sparkSession.createDataFrame(templates, "licence string, template string")
     known = known.select("licence", bigrams(word_list(F.col("template"))).alias("wanted")).withColumn("n", F.size("wanted"))
     lowest, highest = F.ceil(F.col("n") * similar / (2 - similar)), F.floor(F.col("n") * (2 - similar) / similar)
-    known = known.select("licence", "wanted", F.explode(F.sequence(lowest, highest)).alias("size"))
-    longest = max(len(text.split()) for _, text in templates) * 2 * (2 - similar) / similar
+    known = known.withColumn("size", F.explode(F.sequence(lowest, highest)))
+    known = known.groupBy("size").agg(F.collect_list(F.struct("licence", "wanted")).alias("candidates"))
 
     lines = F.split("text", "\n")
     paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
     passages = docs.select("doc_id", F.posexplode(F.concat(lines, paragraphs)).alias("passage_no", "passage"))
-    words = passages.withColumn("words", word_list(F.col("passage"))).where(F.size("words").between(2, int(longest) * 4))
-    sized = words.withColumn("found", bigrams(F.col("words"))).withColumn("size", F.size("found").cast("long"))
-    # The templates are a few rows of constants, whatever the documents are.
-    both = sized.join(F.broadcast(known), "size")
-    shared = F.size(F.array_intersect("found", "wanted"))
-    scored = both.withColumn("similarity", 2 * shared / (F.col("size") + F.size("wanted"))).where(F.col("similarity") >= similar)
-    best = scored.groupBy("doc_id", "passage_no", "passage").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "licence")).alias("best"))
-    return best.select("doc_id", "passage_no", "passage", "best.licence", (-F.col("best.s")).alias("similarity"))
+    sized = passages.withColumn("found", bigrams(word_list(F.col("passage")))).withColumn("size", F.size("found").cast("long"))
+
+    def likeness(candidate: Column) -> Column:
+        shared = F.size(F.array_intersect(F.col("found"), candidate["wanted"]))
+        return F.struct((-2 * shared / (F.col("size") + F.size(candidate["wanted"]))).alias("s"), candidate["licence"].alias("licence"))
+
+    # The templates are a few rows of constants, whatever the documents are. Each passage meets one row of them at most.
+    best = sized.join(F.broadcast(known), "size").withColumn("best", F.array_min(F.transform("candidates", likeness)))
+    return best.select("doc_id", "passage_no", "passage", "best.licence", (-F.col("best.s")).alias("similarity")).where(F.col("similarity") >= similar)
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

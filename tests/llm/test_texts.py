@@ -113,6 +113,12 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.licence) for r in licences.scan(docs).collect()} == {(0, "MIT"), (1, "Apache-2.0")}
 
 
+def test_licence_notice_repeated_in_one_long_line_and_in_repeated_rows(spark):
+    docs = documents(spark, ["Released under the MIT License. " * 500] * 2, ids=[7, 7])
+    found = licences.scan(docs).collect()
+    assert [(r.doc_id, r.licence) for r in found] == [(7, "MIT")] * 2 and found[0].similarity >= 0.8
+
+
 def test_language_and_quality_on_held_out_texts(spark):
     tongues = {"aa": ("ka", "lo", "mi"), "bb": ("ner", "tus", "vel")}
     rows = [(i, prose(i, 30, tongues[lang]), lang) for i in range(80) for lang in [("aa", "bb")[i % 2]]]
