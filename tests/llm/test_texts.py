@@ -70,6 +70,28 @@ def test_pieces_equal_the_library_and_decode_with_dropout():
     assert len(cuts) == 4
 
 
+def test_dropout_cuts_a_word_anew_wherever_it_occurs():
+    file = vocabulary_file(pieces.VOCABULARY)
+    library, coder = sentencepiece.SentencePieceProcessor(model_file=file), pieces.PieceCoder(file, 0.1)
+    plain = library.encode("understanding")
+    share = sum(library.encode("understanding", enable_sampling=True, alpha=0.1, nbest_size=-1) == plain for _ in range(4000)) / 4000
+    cuts = [coder.encode("understanding", document) for document in range(4000)]
+    assert len({*cuts}) > 20 and abs(cuts.count(array("I", plain).tobytes()) / 4000 - share) < 0.05
+    line = coder.encode("understanding " * 4000)
+    assert abs(line.count(array("I", plain).tobytes()) / 4000 - share) < 0.05
+
+
+def test_long_words_are_cut_like_short_ones(monkeypatch):
+    file = vocabulary_file(pieces.VOCABULARY)
+    texts = [prose(i, 60) for i in range(20)] + ["understanding" * 100]
+    short = [pieces.PieceCoder(file, 0.2).encode(t) for t in texts[:-1]]
+    monkeypatch.setattr(pieces, "SHORT", 0)
+    monkeypatch.setattr(pieces, "LONG", 0)
+    coder = pieces.PieceCoder(file, 0.2)
+    assert short == [coder.encode(t) for t in texts[:-1]]
+    assert len({coder.encode(texts[-1], document) for document in range(20)}) == 20 and coder.decode(coder.encode(texts[-1])) == texts[-1]
+
+
 def test_exact_copies(spark):
     docs = documents(spark, ["a  b", "a b", "c", None, "", "c", "a\n\tb", " "], [5, 3, 1, 8, 7, 1, None, 9])
     rows = with_row_ids(docs.select("doc_id", "text"))
