@@ -92,15 +92,18 @@ def _connected(signs: np.ndarray, agreeing: float) -> np.ndarray:
     return root
 
 
-def _blocks(df: DataFrame, group: str, member: str, sizes: DataFrame, most: int) -> DataFrame:
-    """Deal out groups so that each pair of members meets in a block: adds `left` and `right` (this block's two parts) and `part`.
+def _blocks(df: DataFrame, group: str, member: str, sizes: DataFrame, most: int, dealt_over: int) -> DataFrame:
+    """Deal out groups so that each pair of members meets in a block: adds `left` and `right` (this block's two parts), `part` and `task`.
 
-    A group of up to `most` members is one block. A larger one is cut into parts, and every two parts meet.
+    A group of up to `most` members is one block, and such blocks share `dealt_over` tasks. A larger one is cut into
+    parts, and every two parts meet in a task of their own, so that a task holds no more however large a group is.
     """
     df = df.join(sizes.withColumn("parts", F.ceil(F.col("size") / most).cast("int")), group)
     df = df.withColumn("part", F.pmod(F.xxhash64(member), "parts").cast("int"))
     df = df.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return df.withColumn("left", F.least("part", "other")).withColumn("right", F.greatest("part", "other")).drop("other", "parts", "size")
+    df = df.withColumn("left", F.least("part", "other")).withColumn("right", F.greatest("part", "other"))
+    alone, shared = F.xxhash64(group, "left", "right"), F.pmod(F.xxhash64(group), F.lit(dealt_over))
+    return df.withColumn("task", F.when(F.col("parts") > 1, alone).otherwise(shared)).drop("other", "parts", "size")
 
 
 def families(classes: DataFrame, depth: int, dealt_over: int) -> DataFrame:
@@ -129,8 +132,7 @@ def families(classes: DataFrame, depth: int, dealt_over: int) -> DataFrame:
 
     keys = stored(classes.mapInPandas(prefixes, "prefix long, row_id long"), "prefixes")
     shared = keys.groupBy("prefix").agg(F.count("*").alias("size")).where("size > 1")
-    dealt = _blocks(keys, "prefix", "row_id", shared, 20 * BLOCK).join(classes, "row_id")
-    dealt = dealt.withColumn("task", F.pmod(F.xxhash64("prefix", "left", "right"), F.lit(dealt_over)))
+    dealt = _blocks(keys, "prefix", "row_id", shared, 20 * BLOCK, dealt_over).join(classes, "row_id")
     return components(dealt.groupBy("task").applyInPandas(connect, "a long, b long"))
 
 
@@ -213,9 +215,8 @@ def near_copies(docs: DataFrame, similar: float = SIMILAR, recall: float = RECAL
     family = stored(families(stored(classes, "class-signatures"), depth, dealt_over), "families")
 
     sizes = family.groupBy("root").agg(F.count("*").alias("size"))
-    members = _blocks(family.withColumnRenamed("node", "row_id"), "root", "row_id", sizes, BLOCK)
+    members = _blocks(family.withColumnRenamed("node", "row_id"), "root", "row_id", sizes, BLOCK, dealt_over)
     members = members.join(same.select("row_id", "copies"), "row_id").join(docs.select("row_id", "text"), "row_id")
-    members = members.withColumn("task", F.pmod(F.xxhash64("root", "left", "right"), F.lit(dealt_over)))
 
     def verify_all(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.concat([verify(block, similar) for _, block in rows.groupby(["root", "left", "right"])])

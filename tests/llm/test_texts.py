@@ -130,6 +130,14 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, block):
     assert sum(r.kept for r in found) == len({r.class_id for r in found})
 
 
+def test_blocks_of_a_large_family_do_not_share_a_task(spark):
+    rows = spark.range(2000).select(F.col("id").alias("row_id"), F.when(F.col("id") < 1900, 0).otherwise(F.col("id")).alias("root"))
+    dealt = jaccard._blocks(rows, "root", "row_id", rows.groupBy("root").agg(F.count("*").alias("size")), 100, 1).toPandas()
+    assert dealt.groupby("task").size().max() <= 300
+    parts = dealt[dealt.root == 0].part.nunique()
+    assert len(dealt[dealt.root == 0][["left", "right"]].drop_duplicates()) == parts * (parts + 1) // 2
+
+
 def test_licence_notices(spark):
     docs = documents(spark, ["Some text.\nReleased under the MIT License.\nMore text.", "licensed under the APACHE license version 2.0", "Released in June", *ODD])
     assert {(r.doc_id, r.licence) for r in licences.scan(docs).collect()} == {(0, "MIT"), (1, "Apache-2.0")}
