@@ -6,6 +6,8 @@ further columns, null values, repeated rows and empty tables.
 """
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,22 +31,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.withColumn(score, quality.quality_of(model, F.col("text"))).where(F.col(score) >= quality.GOOD).drop(score)
 
 
-def _stay(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of `docs` that `found` keeps."""
+def _keep_found(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of `docs` that `find` keeps, given their row_id, doc_id and text."""
     row_id = new_name(docs, "row_id")
-    kept = found.where("kept").select(F.col("row_id").alias(row_id))
-    return with_row_ids(docs, row_id).join(kept, row_id, "left_semi").drop(row_id)
+    rows = with_row_ids(docs, row_id)
+    found = find(rows.select(F.col(row_id).alias("row_id"), "doc_id", "text"))
+    return rows.join(found.where("kept").select(F.col("row_id").alias(row_id)), row_id, "left_semi").drop(row_id)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    rows = with_row_ids(docs.select("doc_id", "text"))
-    return _stay(docs, exact.find_copies(rows, exact.earlier_half(rows)))
+    return _keep_found(docs, lambda rows: exact.find_copies(rows, exact.earlier_half(rows)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _stay(docs, jaccard.near_copies(with_row_ids(docs.select("doc_id", "text"))))
+    return _keep_found(docs, jaccard.near_copies)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.session import stored
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -17,8 +19,11 @@ def vocabulary_file(name: str) -> str:
 
 
 def with_row_ids(docs: DataFrame, name: str = "row_id") -> DataFrame:
-    """Number the rows of a stored table; each reading gives the same numbers."""
-    return docs.withColumn(name, F.monotonically_increasing_id())
+    """Number the rows and store them with their numbers.
+
+    Numbers made while reading would depend on how Spark splits the files, which changes with the executors at hand.
+    """
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
 
 
 def fold(doc_id: Column, folds: int) -> Column:

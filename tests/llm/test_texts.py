@@ -92,6 +92,18 @@ def test_long_words_are_cut_like_short_ones(monkeypatch):
     assert len({coder.encode(texts[-1], document) for document in range(20)}) == 20 and coder.decode(coder.encode(texts[-1])) == texts[-1]
 
 
+def test_row_ids_stay_when_files_are_split_differently(spark):
+    rows = with_row_ids(stored(spark.range(1000).repartition(8), "test-rows"))
+    before = {r.id: r.row_id for r in rows.collect()}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+        after = {r.id: r.row_id for r in rows.select("id", "row_id").where("id >= 0").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert before == after and len({*before.values()}) == 1000
+
+
 def test_exact_copies(spark):
     docs = documents(spark, ["a  b", "a b", "c", None, "", "c", "a\n\tb", " "], [5, 3, 1, 8, 7, 1, None, 9])
     rows = with_row_ids(docs.select("doc_id", "text"))
