@@ -32,7 +32,7 @@ BITS = 12
 #: Share of true neighbours that the windows of the sampled queries must hold.
 WINDOW_RECALL = 0.96
 SAMPLED_QUERIES = 200
-#: Candidates compared in one block.
+#: Candidates, and queries, compared in one block at most, on average over the parts of a range.
 BLOCK = 50_000
 
 
@@ -103,6 +103,15 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids:
     return pd.concat(out) if out else pd.DataFrame({"query_id": query_ids, "vec_id": query_ids, "score": 0.0})[:0]
 
 
+def _parts(rows: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each range of each curve, into how many parts its candidates and its queries are cut.
+
+    Equal vectors share one place on every curve, so one range can hold most of a table.
+    """
+    around = np.pad(rows, ((0, 0), (1, 1)))
+    return -(-(around[:, :-2] + rows + around[:, 2:]) // BLOCK), -(-queries // BLOCK)
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, embedding as doubles) of the rows that can take part."""
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
@@ -126,7 +135,7 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 20) -> DataFrame:
     def place(column: pd.Series) -> pd.Series:
         return pd.Series(list(places(_matrix(column)))) if len(column) else pd.Series([], dtype=object)
 
-    placed = stored(rows.withColumn("place", place("embedding")).withColumn("is_query", is_query), "placed")
+    placed = stored(rows.withColumn("place", place("embedding")).withColumn("is_query", F.coalesce(is_query, F.lit(False))), "placed")
     # Places become shares of the table through quantiles of each curve.
     steps = [i / 1000 for i in range(1001)]
     wide = placed.select(*[F.col("place")[c].alias(f"c{c}") for c in range(CURVES)])
@@ -156,27 +165,57 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 20) -> DataFrame:
     # Each curve is cut into ranges as long as the window; a query looks into its own and its neighbours.
     ranges = max(1, int(1 / window))
 
+    def spots(column: pd.Series) -> np.ndarray:
+        return np.minimum((shares(column) * ranges).astype(np.int64), ranges - 1)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sizes = np.zeros((2, CURVES, ranges), np.int64)
+        for batch in batches:
+            if len(batch):
+                at = np.arange(CURVES), spots(batch["place"])
+                np.add.at(sizes[0], at, 1)
+                np.add.at(sizes[1], at, batch["is_query"].to_numpy(np.int64)[:, None])
+        curve, spot = np.nonzero(sizes[0])
+        yield pd.DataFrame({"curve": curve, "spot": spot, "n": sizes[0][curve, spot], "queries": sizes[1][curve, spot]})
+
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                spot = np.minimum((shares(batch["place"]) * ranges).astype(np.int64), ranges - 1)
                 curve = np.tile(np.arange(CURVES), len(batch))
                 again = np.repeat(np.arange(len(batch)), CURVES)
                 rows = batch.iloc[again][["vec_id", "embedding", "is_query"]]
-                yield rows.assign(curve=curve, spot=spot.ravel())
-
-    parts = -(-3 * total // (ranges * BLOCK))  # large ranges are compared in parts
-    dealt = placed.mapInPandas(deal, "vec_id long, embedding array<double>, is_query boolean, curve int, spot long")
-    asks = dealt.where("is_query").select("curve", "spot", F.col("vec_id"), "embedding", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    looks = dealt.select("curve", F.explode(F.array(F.col("spot") - 1, F.col("spot"), F.col("spot") + 1)).alias("spot"), "vec_id", "embedding",
-                         F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part")).where(f"spot between 0 and {ranges - 1}")
+                yield rows.assign(curve=curve, spot=spots(batch["place"]).ravel())
+
+    counted = placed.select("place", "is_query").mapInPandas(count, "curve int, spot long, n long, queries long")
+    counted = counted.groupBy("curve", "spot").agg(F.sum("n").alias("n"), F.sum("queries").alias("queries")).toPandas()
+    sizes = np.zeros((2, CURVES, ranges), np.int64)
+    sizes[:, counted["curve"], counted["spot"]] = counted[["n", "queries"]].to_numpy().T
+    parts, query_parts = _parts(*sizes)
+    curve, spot = np.nonzero(query_parts)
+    cut = spark.createDataFrame(
+        list(zip(curve.tolist(), spot.tolist(), parts[curve, spot].tolist(), query_parts[curve, spot].tolist())),
+        "curve int, spot long, parts int, query_parts int")
+    cut = F.broadcast(cut)  # one row for each range, a few thousand whatever the table is
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
+
+    dealt_type = "vec_id long, embedding array<double>, is_query boolean, curve int, spot long"
+    asks = placed.mapInPandas(deal, dealt_type).where("is_query").join(cut, ["curve", "spot"]).select(
+        "curve", "spot", "vec_id", "embedding", one_of("query_parts").alias("query_part"), every("parts").alias("part"))
+    looks = placed.mapInPandas(deal, dealt_type).select("curve", F.explode(F.array(F.col("spot") - 1, F.col("spot"), F.col("spot") + 1)).alias("spot"), "vec_id", "embedding")
+    looks = looks.join(cut, ["curve", "spot"]).select(
+        "curve", "spot", "vec_id", "embedding", one_of("parts").alias("part"), every("query_parts").alias("query_part"))
 
     def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(rows):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return _best(_matrix(queries["embedding"]), queries["vec_id"].to_numpy(), _matrix(rows["embedding"]), rows["vec_id"].to_numpy(), most)
 
-    key = ["curve", "spot", "part"]
+    key = ["curve", "spot", "part", "query_part"]
     return _ranked(asks.groupBy(*key).cogroup(looks.groupBy(*key)).applyInPandas(compare, found_type), most)
 
 

@@ -3,13 +3,16 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import chat, neighbours, warc
 from larder.session import work_dir
 
 
-def test_nearest_equal_brute_force_with_ties_and_unusable_rows(spark):
+@pytest.mark.parametrize("block", [neighbours.BLOCK, 40])
+def test_nearest_equal_brute_force_with_ties_and_unusable_rows(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "BLOCK", block)
     vectors = np.random.default_rng(1).normal(size=(300, 8))
     vectors[200:] = vectors[200]  # many equal vectors
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
@@ -27,6 +30,14 @@ def test_nearest_equal_brute_force_with_ties_and_unusable_rows(spark):
     assert not neighbours.nearest(df.where("false"), F.lit(True)).count()
 
 
+def test_a_range_that_holds_most_vectors_is_compared_in_more_parts():
+    rows = np.full((neighbours.CURVES, 499), 4000)
+    rows[:, 7] = 1_000_000
+    parts, query_parts = neighbours._parts(rows, rows // 10)
+    assert (parts[:, 6:9] >= 1_000_000 / neighbours.BLOCK).all() and (np.delete(parts, [6, 7, 8], 1) == 1).all()
+    assert query_parts[0, 7] == 2 and query_parts[0, 8] == 1
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.argsort(neighbours.hilbert_index(cells, 3))]
