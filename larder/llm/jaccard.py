@@ -4,10 +4,9 @@ A document is the set of its five-word shingles; words are white-space separated
 case, and only their letters and digits count. Documents with equal sets form one class
 and are compared once.
 
-Candidates come from a MinHash LSH forest. Every class has a signature in several trees,
-and each tree sorts the classes by signature prefix. The prefix that must match starts at full
-depth and is shortened until a pair at the threshold is found with the wanted probability
-in at least one tree. Within a prefix's group the signatures decide which classes belong
+Candidates come from MinHash LSH banding. Every class has a signature in several trees,
+and classes with an equal prefix in a tree meet. The prefix has one length for all data: the longest
+at which a pair at the threshold is found with the wanted probability in at least one tree. Within a prefix's group the signatures decide which classes belong
 together, and connected classes form a family. All pairs of a family are then verified
 on the shingle sets themselves, in blocks; only counts and spanning links leave a block.
 
