@@ -40,8 +40,9 @@ WORDS = 4
 SIMILAR = 80
 #: A pair at the threshold shares one of 25 bands of 5 bins with a probability of 0.99995.
 BANDS, BINS = 25, 5
-#: Signatures of similar sets agree in more bins than this: the threshold less four standard deviations.
-AGREEING = 0.64
+#: Bins of the signature that estimates how similar two documents are. Similar ones agree in more bins than AGREEING,
+#: which is the threshold less five standard deviations.
+SKETCH, AGREEING = 1024, 0.735
 #: Documents compared with one centre, or with each other, in one piece of work.
 STAR, BLOCK = 500, 2000
 #: Documents of other groups that each one is compared with before all that are left.
@@ -94,15 +95,21 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """Size and digest of each text's shingle set, its band keys, and a byte for each bin."""
+    """Size and digest of each text's shingle set, and its band keys."""
     lenders = _lenders(BANDS * BINS)
     for texts in batches:
         sets = list(shingles(texts))
         signs = np.stack([signature(s, lenders) if len(s) else np.zeros(len(lenders), np.uint64) for s in sets])
-        sketches = ((signs * _MIX) >> np.uint64(56)).astype(np.uint8)
         yield pd.DataFrame({
             "n_shingles": [*map(len, sets)], "set": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-            "bands": [*band_keys(signs)], "sketch": [s.tobytes() for s in sketches]})
+            "bands": [*band_keys(signs)]})
+
+
+def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """A long signature of each text, one byte per bin. The texts must have words."""
+    lenders = _lenders(SKETCH)
+    for texts in batches:
+        yield pd.Series([((signature(s, lenders) * _MIX) >> np.uint64(56)).astype(np.uint8).tobytes() for s in shingles(texts)])
 
 
 def _sketches(column: pd.Series) -> np.ndarray:
@@ -142,7 +149,7 @@ def compare_stars(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.loc[linked, ["a", "b"]]
 
 
-def verify(edges: DataFrame, docs: DataFrame) -> DataFrame:
+def verify(edges: DataFrame, members: DataFrame) -> DataFrame:
     """The edges (a, b) whose documents are similar, judged on the full shingle sets.
 
     Each centre `a` meets its neighbours in parts, so a centre with very many of them is no single task.
@@ -150,7 +157,7 @@ def verify(edges: DataFrame, docs: DataFrame) -> DataFrame:
     stars = _in_parts(edges, "a", "b", STAR)
     centres = stars.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("b")).distinct()
     rows = stored(stars.select("a", "part", "b").union(centres), "stars")
-    texts = rows.join(docs.select(F.col("row_id").alias("b"), "text"), "b")
+    texts = rows.join(members.select(F.col("row_id").alias("b"), "text"), "b")
     task = F.pmod(F.xxhash64("a", "part"), F.lit(_tasks(rows, 2000)))
     return texts.groupBy(task.alias("task")).applyInPandas(lambda r: compare_stars(r), "a long, b long")
 
@@ -188,14 +195,14 @@ def _mixed(keys: DataFrame, links: DataFrame) -> DataFrame:
     return rooted.join(mixed.select("key"), "key")
 
 
-def unconnected(keys: DataFrame, links: DataFrame, classes: DataFrame, nearest: int | None = None) -> DataFrame:
+def unconnected(keys: DataFrame, links: DataFrame, members: DataFrame, nearest: int | None = None) -> DataFrame:
     """Pairs (a, b) that share a bucket and may be similar, but belong to different groups so far (see pair_up)."""
     # The first row of a bucket has been compared with all others.
     rest = _mixed(keys.where("a != row_id"), links).select("key", "row_id", "root")
     rest = stored(_in_parts(rest, "key", "row_id", BLOCK), "unconnected")
     rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rest = rest.withColumn("left", F.least("part", "other")).withColumn("right", F.greatest("part", "other"))
-    rest = rest.join(classes.select("row_id", "n_shingles", "sketch"), "row_id")
+    rest = rest.join(members.select("row_id", "n_shingles", "sketch"), "row_id")
     task = F.pmod(F.xxhash64("key", "left", "right"), F.lit(_tasks(rest, 20_000)))
     columns = ["key", "left", "right", "part", "row_id", "root", "n_shingles", "sketch"]
     return rest.groupBy(task.alias("task")).applyInPandas(lambda r: pair_up(r[columns], nearest), "a long, b long").distinct()
@@ -207,7 +214,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     `docs` has doc_id, text and a unique row_id that is the same at each reading. Returns row_id, doc_id,
     n_shingles, component_id (the smallest doc_id of the group) and kept (true for one row of each group).
     """
-    describe = F.pandas_udf(summary, "n_shingles long, set binary, bands array<long>, sketch binary").asNondeterministic()
+    describe = F.pandas_udf(summary, "n_shingles long, set binary, bands array<long>").asNondeterministic()
     rows = stored(docs.select("row_id", "doc_id", describe("text").alias("s")).select("row_id", "doc_id", "s.*"), "signatures")
     # The first row by id stands for all documents with the same shingles.
     rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_id")
@@ -217,13 +224,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     keys = classes.select("row_id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("row_id").alias("a"), F.max("row_id").alias("b")).where("a != b").select("key", "a")
     keys = stored(keys.join(shared, "key"), "buckets")
+    # Texts are dealt out once; what follows reads only those of documents that share a bucket.
+    shared = keys.select("row_id").distinct().join(classes.select("row_id", "n_shingles"), "row_id")
+    members = docs.select("row_id", "text").hint("merge").join(shared, "row_id")
+    members = stored(members.withColumn("sketch", F.pandas_udf(sketch, "binary")("text")), "members")
+
     stars = keys.where("a != row_id").select("a", F.col("row_id").alias("b")).distinct()
     for c in "ab":
-        stars = stars.join(classes.select(F.col("row_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")), c)
+        stars = stars.join(members.select(F.col("row_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")), c)
     possible = F.pandas_udf(may_be_similar, "boolean")("n_a", "n_b", "sketch_a", "sketch_b")
-    links = stored(verify(stars.where(possible).select("a", "b"), docs), "links")
+    links = stored(verify(stars.where(possible).select("a", "b"), members), "links")
     for nearest in (NEAREST, None):
-        links = links.union(stored(verify(unconnected(keys, links, classes, nearest), docs), "links"))
+        links = links.union(stored(verify(unconnected(keys, links, members, nearest), members), "links"))
     groups = components(links).withColumnRenamed("node", "row_id")
 
     heads = same.withColumn("row_id", F.col("first.row_id")).join(groups, "row_id", "left").withColumn("root", F.coalesce("root", "row_id"))
