@@ -21,11 +21,11 @@ def primary_nutrition(nutrition: DataFrame) -> DataFrame:
 
 
 def latest_primary_nutrition(nutrition: DataFrame, cols) -> DataFrame:
-    """Per product_ref, the primary record with the latest scraped_at (one row per ref)."""
+    """Per product_ref, the primary record with the latest scraped_at (one row per ref; ties to the greater values)."""
     from larder.operators.rows import latest_per_key
 
     recs = primary_nutrition(nutrition).select("product_ref", "scraped_at", *cols)
-    return latest_per_key(recs, ["product_ref"], ["scraped_at"])
+    return latest_per_key(recs, ["product_ref"], ["scraped_at", *cols])
 
 
 def directory_keys(directory: DataFrame) -> DataFrame:

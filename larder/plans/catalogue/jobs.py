@@ -149,7 +149,8 @@ def _current_keys(spark, data_dir) -> DataFrame:
     return cur.select("product_id", text.fuzzy_key("product_name", "brand").alias("fk"))
 
 
-def _attach_registry(left: DataFrame, best: DataFrame, registry: DataFrame) -> DataFrame:
+def attach_registry(left: DataFrame, best: DataFrame, registry: DataFrame) -> DataFrame:
+    """(product_id, registry_url, registry_name, match_score) for products (product_id, fk) whose key has a best match."""
     j = left.join(best, left.fk == best.lkey).join(
         registry.select(F.col("url").alias("registry_url"), F.col("name").alias("registry_name")),
         F.col("rid") == F.col("registry_url"))
@@ -165,7 +166,7 @@ def registry_matches(spark: SparkSession, data_dir: str, mode: str = "exact") ->
         best = fuzzy.exact_best_match(left, "fk", right, "fk", "url")
     else:
         best = fuzzy.blocked_best_match(left, "fk", right, "fk", "url")
-    return _attach_registry(left, best, reg)
+    return attach_registry(left, best, reg)
 
 
 def registry_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,9 +340,13 @@ def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_rows(spark: SparkSession, data_dir: str, mode: str = "exact",
                    base: DataFrame | None = None) -> DataFrame:
     """One flat catalogue row per current listing (see catalogue_build)."""
-    b = base if base is not None else _entity_base(spark, data_dir, mode)
+    return catalogue_rows_of(base if base is not None else _entity_base(spark, data_dir, mode))
+
+
+def catalogue_rows_of(base: DataFrame) -> DataFrame:
+    """Catalogue rows of current listings with their n_ nutrients and registry match."""
     matched = F.col("registry_url").isNotNull()
-    return b.select(
+    return base.select(
         primary_canonical_id().alias("canonical_id"), "product_id",
         F.col("product_name").alias("name"), "brand", "price_cad",
         text.clean_category("category").alias("category"), "is_available",

@@ -2,13 +2,12 @@
 
 The stream is read with a declared schema and processed in micro-batches
 (trigger availableNow, so a run drains what is there and stops). Each batch
-is reduced to its latest row per key (a partial aggregate), merged with the
-stored table by key, and written as a new table version named after the batch
-id. The stream's checkpoint records which input files each batch consumed, so
-after a stop the next run resumes with the first unprocessed file; a replayed
-batch rewrites its own version from the same base, so it is harmless. Stored
-versions are never modified in place: readers see the newest version whose
-write completed (it has a _SUCCESS marker).
+is reduced to its latest row per key (a partial aggregate) and merged into a
+keyed store as the version named after the batch id: only the buckets that the
+batch touches are read and written. The stream's checkpoint records which input
+files each batch consumed, so after a stop the next run resumes with the first
+unprocessed file; a replayed batch rewrites its own version from the same base,
+so it is harmless.
 """
 from __future__ import annotations
 
@@ -18,8 +17,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.rows import latest_per_key
+from larder.sources.keyed_store import KeyedStore
 
-VERSION_PREFIX = "v"
+TABLE = "latest"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,54 +28,25 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def completed_versions(spark: SparkSession, store: str) -> list[int]:
-    """Batch ids of the table versions under `store` whose write completed."""
-    fs, root = _fs(spark, store)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX) and name[1:].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
-
-
-def version_path(store: str, batch_id: int) -> str:
-    return os.path.join(store, f"{VERSION_PREFIX}{batch_id:012d}")
-
-
-def read_latest(spark: SparkSession, store: str, schema) -> DataFrame:
-    done = completed_versions(spark, store)
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(version_path(store, done[-1]))
-
-
 def merge_latest_stream(stream: DataFrame, key: Sequence[str], order: Sequence[str], store: str,
                         checkpoint: str, prepare: Callable[[DataFrame], DataFrame] | None = None,
                         empty_schema=None) -> DataFrame:
     """Drain `stream` into a latest-row-per-key table under `store`; return the final version.
 
     `prepare` turns a micro-batch into the rows to keep (it may filter or
-    extract); its output must contain `key` and `order` columns.
+    extract); its output must contain `key` and `order` columns, and match `empty_schema` if that is given.
     """
     spark = stream.sparkSession
+    kept = KeyedStore(spark, store)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare is not None else batch
-        latest = latest_per_key(rows, list(key), list(order))
-        base = [v for v in completed_versions(spark, store) if v < batch_id]
-        if base:
-            stored = spark.read.parquet(version_path(store, base[-1]))
-            latest = latest_per_key(stored.unionByName(latest.select(*stored.columns)), list(key), list(order))
-        latest.write.mode("overwrite").parquet(version_path(store, batch_id))
+        kept.update({TABLE: (latest_per_key(rows, list(key), list(order)), key, order)}, version=batch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    return read_latest(spark, store, empty_schema if empty_schema is not None else stream.schema)
+    return kept.read(TABLE, empty_schema if empty_schema is not None else stream.schema)
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema,
