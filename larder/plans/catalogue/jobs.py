@@ -478,7 +478,11 @@ def search_products(cat: DataFrame, search: str | None = None, category: str | N
         "position", "canonical_id", "name", "category", "price_cad", "is_available", "total")
 
 
+def searchable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows for searches, which never read the registry match."""
+    return catalogue_rows(spark, data_dir, base=_entity_base(spark, data_dir, with_registry=False))
+
+
 def product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """First page of available products (the default search)."""
-    base = _entity_base(spark, data_dir, with_registry=False)
-    return search_products(catalogue_rows(spark, data_dir, base=base))
+    return search_products(searchable_rows(spark, data_dir))
