@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import stored
 from larder.sources.tables import PRIMARY_SOURCE
 
 
@@ -54,28 +55,18 @@ def dense_sequence(df: DataFrame, order: Sequence[str], out: str = "seq", range_
 def running_total(df: DataFrame, value: Column | str, order: Sequence[str], out: str, range_rows: int = 500_000) -> DataFrame:
     """Add the sum of `value` (whole numbers) over all rows up to each one in `order`.
 
-    The first order column is cut into ranges of about `range_rows` rows by approximate quantiles; each
-    range is summed (a tiny table), a running sum of those gives each
-    range's offset, and a window within a range adds the rest. Only the
-    per-range sums meet in one place.
+    Spark deals the rows out by range into tasks of about `range_rows` rows, and they are stored with the
+    number of their range. Each range is summed (one row per range), a running sum of those gives each range's
+    offset, and a window within a range adds the rest. Only the per-range sums meet in one place.
     """
     value = F.col(value) if isinstance(value, str) else value
-    first = order[0]
-    buckets = df.count() // range_rows + 1
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile(first, probs, 0.001))) if buckets > 1 else []
-    bucket = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col(first))) if cuts else F.lit(0)
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.sum(value).alias("count"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("count").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    w = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
-        out, (F.col("_offset") + F.sum(value).over(w)).cast("long")
-    )
-    return numbered.drop("_bucket", "_offset")
+    ranges = df.count() // range_rows + 1
+    rows = stored(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_range").agg(F.sum(value).alias("sum")).select(
+        "_range", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(offsets, "_range").withColumn(out, (F.col("_offset") + F.sum(value).over(within)).cast("long")).drop("_range", "_offset")
 
 
 def canonical_id(source, product_id) -> Column:

@@ -62,7 +62,7 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = j.agg(
         F.count("*").alias("rows"),
         F.count("calories").alias("with_calories"),
-        *[(100.0 * F.count_if(F.col(c).isNull()) / F.count("*")).alias(f"null_pct_{c}") for c in sparse],
+        *[F.try_divide(100.0 * F.count_if(F.col(c).isNull()), F.count("*")).alias(f"null_pct_{c}") for c in sparse],
     )
     from_name = (tables.listings(spark, data_dir)
                  .select(amounts.total_size("size", "product_name").alias("t"))
@@ -116,11 +116,11 @@ def enrichment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     n = F.count("*")
     return e.agg(
         n.alias("rows"),
-        (F.count_if("in_directory") / n).alias("brand_match_rate"),
-        (F.count("m.size_value") / n).alias("size_rate"),
-        (F.count("m.pack_count") / n).alias("multipack_rate"),
-        (F.count("pack_type") / n).alias("pack_type_rate"),
-        (F.count_if("category_missing") / n).alias("null_category_rate"),
+        F.try_divide(F.count_if("in_directory"), n).alias("brand_match_rate"),
+        F.try_divide(F.count("m.size_value"), n).alias("size_rate"),
+        F.try_divide(F.count("m.pack_count"), n).alias("multipack_rate"),
+        F.try_divide(F.count("pack_type"), n).alias("pack_type_rate"),
+        F.try_divide(F.count_if("category_missing"), n).alias("null_category_rate"),
         F.count_distinct("matched_brand").alias("matched_brands"),
     )
 

@@ -475,7 +475,10 @@ def checks_of_products(conformed: DataFrame) -> DataFrame:
                .select("dataset", F.lit("dataset").alias("check_name"),
                        F.when((F.col("total") > 0) & (F.col("fails") == 0), "PASS").otherwise("FAIL").alias("status"),
                        F.col("total").cast("double").alias("value"), "total"))
-    return long.select("dataset", "check_name", "status", "value", "total").unionByName(verdict)
+    # Without any row there is no group to judge, yet an empty dataset must fail.
+    empty = conformed.limit(1).agg(F.count("*").alias("total")).where("total = 0").select(
+        F.lit("all").alias("dataset"), F.lit("dataset").alias("check_name"), F.lit("FAIL").alias("status"), F.lit(0.0).alias("value"), "total")
+    return long.select("dataset", "check_name", "status", "value", "total").unionByName(verdict).unionByName(empty)
 
 
 def product_checks(spark: SparkSession, data_dir: str) -> DataFrame:
