@@ -43,6 +43,42 @@ def _code_points(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return flat, lens
 
 
+#: Columns that letters and letter pairs are dealt over. Two that share a column only raise a bound.
+_COLUMNS = 512
+
+
+def _occurrences(owner: np.ndarray, codes: np.ndarray, strings: int) -> np.ndarray:
+    """Per string, how many of its codes fall into each column. The second occurrence of a code counts as another code."""
+    order = np.lexsort((codes, owner))
+    first = np.ones(len(codes), bool)
+    first[1:] = (np.diff(owner[order]) != 0) | (np.diff(codes[order]) != 0)
+    at = np.arange(len(codes))
+    nth = at - np.maximum.accumulate(np.where(first, at, 0))
+    mixed = (codes[order].astype(np.uint64) * np.uint64(64) + nth.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    column = (mixed >> np.uint64(55)).astype(np.int64)
+    return np.bincount(owner[order] * _COLUMNS + column, minlength=strings * _COLUMNS).reshape(strings, _COLUMNS).astype(np.float32)
+
+
+def possible_pairs(left: list[str], right: list[str], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs whose score can reach `threshold`, by two upper bounds of the LCS that need no alignment.
+
+    It is at most the number of shared characters. And with b shared pairs of neighbouring characters it is at most
+    (b + la + lb + 1) / 3: each character outside the LCS breaks at most two pairs of its own string and one of the other.
+    Both numbers come from matrix products.
+    """
+    features = []
+    for strings in (left, right):
+        flat, lens = _code_points(strings)
+        owner = np.repeat(np.arange(len(strings), dtype=np.int64), lens)
+        inside = owner[1:] == owner[:-1]
+        pairs = flat[:-1].astype(np.int64) * 0x110000 + flat[1:]
+        features.append((lens, _occurrences(owner, flat.astype(np.int64), len(strings)), _occurrences(owner[1:][inside], pairs[inside], len(strings))))
+    (la, one, two), (lb, other_one, other_two) = features
+    total = la[:, None] + lb[None, :]
+    needed = threshold * total / 200 - 1e-6
+    return np.nonzero((one @ other_one.T >= needed) & (two @ other_two.T + total + 1 >= 3 * needed))
+
+
 def pair_lcs(left: list[str], right: list[str], li: np.ndarray, rj: np.ndarray, batch: int = 1_000_000) -> np.ndarray:
     """LCS length of (left[li[k]], right[rj[k]]) for every k.
 

@@ -3,13 +3,15 @@
 Keys with the same words in any order score 100, which nothing can beat: an
 equality join resolves them first, and only the other left keys are compared.
 
-Exact mode scores every pair that could reach the threshold. Pairs are never
+Exact mode considers every pair that could reach the threshold. Pairs are never
 materialised as rows: both sides are reduced to distinct keys, cut into tiles
 of bounded size by key length (a pair whose lengths differ too much cannot
 reach the threshold) and by hash, and each (left tile, right tile) is scored
-inside one Python task with the vectorised LCS. Only the best right key per
-left key leaves a task. Work stays quadratic in distinct keys, so exact mode
-suits registry-sized right sides.
+inside one Python task. There, two matrix products bound the score of all pairs
+by the characters and neighbouring characters that they share; the LCS is computed
+only for the few that remain. Only the best right key per left key leaves a task.
+The products still grow with the number of pairs, so exact mode suits
+registry-sized right sides.
 
 Blocked mode is the scalable form: candidates are pairs sharing one of each
 key's rarest informative tokens, found with an equi-join on the token, then
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.similarity import pair_lcs
+from larder.functions.similarity import pair_lcs, possible_pairs
 from larder.functions.text import WEAK_WORDS, sorted_tokens
 from larder.session import materialize
 
@@ -142,9 +144,7 @@ def exact_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, ri
     def score_tile(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if lp.empty or rp.empty:
             return pd.DataFrame(columns=["lkey", "rkey", "rid", "score"])
-        n, m = len(lp), len(rp)
-        li = np.repeat(np.arange(n, dtype=np.int64), m)
-        rj = np.tile(np.arange(m, dtype=np.int64), n)
+        li, rj = possible_pairs(list(lp.lsorted), list(rp.rsorted), threshold)
         return _best_in_block(list(lp.lkey), list(lp.lsorted), list(rp.rkey), list(rp.rsorted),
                               list(rp.rid), li, rj, threshold)
 

@@ -157,16 +157,17 @@ def attach_registry(left: DataFrame, best: DataFrame, registry: DataFrame) -> Da
     return j.select("product_id", "registry_url", "registry_name", F.col("score").alias("match_score"))
 
 
+def match_registry(products: DataFrame, registry: DataFrame, mode: str = "exact") -> DataFrame:
+    """Best registry row per product (product_id, product_name, brand) by token-sort similarity of fuzzy keys."""
+    left = products.select("product_id", text.fuzzy_key("product_name", "brand").alias("fk"))
+    match = fuzzy.exact_best_match if mode == "exact" else fuzzy.blocked_best_match
+    return attach_registry(left, match(left, "fk", _registry_keys(registry), "fk", "url"), registry)
+
+
 def registry_matches(spark: SparkSession, data_dir: str, mode: str = "exact") -> DataFrame:
-    """Best registry row per current listing by token-sort similarity of fuzzy keys."""
-    reg = tables.registry(spark, data_dir)
-    left = _current_keys(spark, data_dir)
-    right = _registry_keys(reg)
-    if mode == "exact":
-        best = fuzzy.exact_best_match(left, "fk", right, "fk", "url")
-    else:
-        best = fuzzy.blocked_best_match(left, "fk", right, "fk", "url")
-    return attach_registry(left, best, reg)
+    """Best registry row per current listing."""
+    names = tables.listings(spark, data_dir).select("product_id", "capture_id", "scraped_at", "product_name", "brand")
+    return match_registry(current_listings(names), tables.registry(spark, data_dir), mode)
 
 
 def registry_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,11 +206,16 @@ def registry_match_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- entities
 
-def _matched_registry(spark, data_dir, mode="exact") -> DataFrame:
-    reg = tables.registry(spark, data_dir).select(
+def _with_registry_fields(matches: DataFrame, registry: DataFrame) -> DataFrame:
+    return matches.join(registry.select(
         F.col("url").alias("registry_url"), F.col("brand").alias("r_brand"),
-        F.col("certification").alias("r_certification"), F.col("subcategory").alias("r_subcategory"))
-    return registry_matches(spark, data_dir, mode).join(reg, "registry_url")
+        F.col("certification").alias("r_certification"), F.col("subcategory").alias("r_subcategory")), "registry_url")
+
+
+def _with_nutrients(listings: DataFrame, nutrition: DataFrame) -> DataFrame:
+    """Current listings with the n_ nutrients of their latest nutrition record."""
+    facts = latest_primary_nutrition(nutrition, ENTITY_NUTRIENTS).select("product_ref", *[F.col(n).alias(f"n_{n}") for n in ENTITY_NUTRIENTS])
+    return listings.join(facts, F.col("retailer_product_id") == F.col("product_ref"), "left").drop("product_ref")
 
 
 CATALOGUE_SOURCE_COLUMNS = [
@@ -218,8 +224,7 @@ CATALOGUE_SOURCE_COLUMNS = [
 ]
 
 
-def _entity_base(spark, data_dir, mode="exact", matched: DataFrame | None = None,
-                 with_registry: bool = True) -> DataFrame:
+def _entity_base(spark, data_dir, mode="exact", with_registry: bool = True) -> DataFrame:
     """Current listings with latest nutrition and registry match columns (flat).
 
     Without the registry (for queries that never read it) the match columns are
@@ -227,15 +232,12 @@ def _entity_base(spark, data_dir, mode="exact", matched: DataFrame | None = None
     """
     # Only the columns the catalogue reads enter the latest-row aggregate, so the scan is pruned.
     cur = current_listings(tables.listings(spark, data_dir).select(*CATALOGUE_SOURCE_COLUMNS))
-    nut = latest_primary_nutrition(tables.nutrition_facts(spark, data_dir), ENTITY_NUTRIENTS)
-    nut = nut.select(F.col("product_ref"), *[F.col(n).alias(f"n_{n}") for n in ENTITY_NUTRIENTS])
-    base = cur.join(nut, cur.retailer_product_id == nut.product_ref, "left")
+    base = _with_nutrients(cur, tables.nutrition_facts(spark, data_dir))
     if not with_registry:
         return base.select("*", *[F.lit(None).cast(t).alias(c) for c, t in [
             ("registry_url", "string"), ("registry_name", "string"), ("match_score", "double"),
             ("r_brand", "string"), ("r_certification", "string"), ("r_subcategory", "string")]])
-    if matched is None:
-        matched = _matched_registry(spark, data_dir, mode)
+    matched = _with_registry_fields(registry_matches(spark, data_dir, mode), tables.registry(spark, data_dir))
     return base.join(matched, "product_id", "left")
 
 
@@ -391,24 +393,21 @@ def build_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = No
     lst = tables.listings(spark, data_dir)
     lst.where(F.col("product_id").isNull()).withColumn("reason", F.lit("missing product_id")) \
         .write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    cur = current_listings(lst.drop("raw_data"))
-    nut = latest_primary_nutrition(tables.nutrition_facts(spark, data_dir), ENTITY_NUTRIENTS)
-    normalized = cur.join(nut.drop("scraped_at"), cur.retailer_product_id == nut.product_ref, "left").drop("product_ref")
-    normalized.write.mode("overwrite").parquet(os.path.join(out, "normalized"))
-    normalized = spark.read.parquet(os.path.join(out, "normalized"))
-    enriched = flag_brand_exact(normalized, tables.brand_directory(spark, data_dir)).select(
+
+    def layer(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(os.path.join(out, name))
+        return spark.read.parquet(os.path.join(out, name))
+
+    normalized = layer(_with_nutrients(current_listings(lst.drop("raw_data")), tables.nutrition_facts(spark, data_dir)), "normalized")
+    enriched = layer(flag_brand_exact(normalized, tables.brand_directory(spark, data_dir)).select(
         "*", sizes.split_multipack("size").alias("m"),
         text.pack_type("product_name").alias("pack_type"), text.language("product_name").alias("language"),
-    ).select("*", "m.size_value", "m.size_unit", "m.pack_count").drop("m")
-    enriched.write.mode("overwrite").parquet(os.path.join(out, "enriched"))
+    ).select("*", "m.size_value", "m.size_unit", "m.pack_count").drop("m"), "enriched")
     # The similarity join runs once; entities and the flat table both read its written result.
     # match_mode "blocked" bounds the candidate pairs for very large feeds (see registry_match_figures).
-    _matched_registry(spark, data_dir, match_mode).write.mode("overwrite").parquet(
-        os.path.join(out, "registry_matches"))
-    matched = spark.read.parquet(os.path.join(out, "registry_matches"))
-    base = _entity_base(spark, data_dir, matched=matched)
-    base.write.mode("overwrite").parquet(os.path.join(out, "entity_base"))
-    base = spark.read.parquet(os.path.join(out, "entity_base"))
+    registry = tables.registry(spark, data_dir)
+    matched = layer(_with_registry_fields(match_registry(normalized, registry, match_mode), registry), "registry_matches")
+    base = layer(enriched.join(matched, "product_id", "left"), "entity_base")
     entities(spark, data_dir, base).select("canonical_id", "product_id", "name", "nutrition", "registry", "sources") \
         .write.mode("overwrite").json(os.path.join(out, "entities"))
     catalogue_rows(spark, data_dir, base=base).write.mode("overwrite").parquet(os.path.join(out, "catalogue"))

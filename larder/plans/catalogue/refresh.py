@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions import text
-from larder.operators import fuzzy
 from larder.operators.joins import latest_primary_nutrition
 from larder.operators.rows import current_listings, latest_per_key
 from larder.plans.catalogue import jobs
@@ -55,13 +53,6 @@ def _replaced(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return old.join(new.select(key), key, "left_anti").unionByName(new)
 
 
-def best_matches(products: DataFrame, registry: DataFrame) -> DataFrame:
-    """(product_id, registry_url, registry_name, match_score) of products that match a registry row."""
-    left = products.select("product_id", text.fuzzy_key("product_name", "brand").alias("fk"))
-    right = registry.select("url", text.fuzzy_key("name", "brand").alias("fk"))
-    return jobs.attach_registry(left, fuzzy.exact_best_match(left, "fk", right, "fk", "url"), registry)
-
-
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per catalogue row of `new` that `old` lacks or holds with other values."""
     columns = [c for c in jobs.CATALOGUE_COLUMNS if c != "product_id"]
@@ -98,9 +89,9 @@ def refresh(store: KeyedStore, listings: DataFrame, nutrition: DataFrame, regist
     rest = old.join(fresh.select("product_id"), "product_id", "left_anti")
     lost = rest.join(fresh_registry.select(F.col("url").alias("registry_url")), "registry_url", "left_semi").select(*old.columns)
     again = fresh.unionByName(lost.drop(*MATCH_COLUMNS))
-    matched = again.join(best_matches(again, _replaced(old_registry, fresh_registry, "url")), "product_id", "left")
+    matched = again.join(jobs.match_registry(again, _replaced(old_registry, fresh_registry, "url")), "product_id", "left")
     rest = rest.join(lost.select("product_id"), "product_id", "left_anti")
-    found = best_matches(rest, fresh_registry).toDF("product_id", *[f"_{c}" for c in MATCH_COLUMNS])
+    found = jobs.match_registry(rest, fresh_registry).toDF("product_id", *[f"_{c}" for c in MATCH_COLUMNS])
     better = F.col("match_score").isNull() | (F.col("_match_score") > F.col("match_score")) | (
         (F.col("_match_score") == F.col("match_score")) & (F.col("_registry_url") < F.col("registry_url")))
     won = rest.join(found, "product_id").where(better).drop(*MATCH_COLUMNS).withColumnsRenamed({f"_{c}": c for c in MATCH_COLUMNS})

@@ -257,12 +257,12 @@ def cross_source_match(spark: SparkSession, data_dir: str) -> DataFrame:
         "capture_id", "matched_sku", "tier")
 
 
-def dedup_across(listings: DataFrame, offers: DataFrame) -> DataFrame:
+def dedup_across(listings: DataFrame, offers: DataFrame, matches: DataFrame) -> DataFrame:
     prim = first_per_key(listings.where(_nonempty("product_id")).select("product_id", "capture_id", "product_name"),
                          ["product_id"], ["capture_id"])
     sec = first_per_key(offers.where(_nonempty("sku")).select("sku", "scraped_at", "product_url", "product_name"),
                         ["sku"], ["scraped_at", "product_url"])
-    matched = (offer_matches(listings, offers).select("capture_id")
+    matched = (matches.select("capture_id")
                .join(listings.select("capture_id", "product_id"), "capture_id")
                .select("product_id").where(F.col("product_id").isNotNull()))
     kept = prim.join(matched, "product_id", "left_anti")
@@ -273,18 +273,20 @@ def dedup_across(listings: DataFrame, offers: DataFrame) -> DataFrame:
 
 def dedup_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (source, id); primary rows with a cross-source match give way to the offer."""
-    return dedup_across(tables.listings(spark, data_dir), tables.offers(spark, data_dir))
+    listings, offers = tables.listings(spark, data_dir), tables.offers(spark, data_dir)
+    return dedup_across(listings, offers, offer_matches(listings, offers))
 
 
-def flag_duplicates(listings: DataFrame, offers: DataFrame) -> DataFrame:
-    m = offer_matches(listings, offers).select("capture_id", F.col("matched_sku").alias("deduplicated_to"))
+def flag_duplicates(listings: DataFrame, matches: DataFrame) -> DataFrame:
+    m = matches.select("capture_id", F.col("matched_sku").alias("deduplicated_to"))
     return (listings.select("capture_id").join(m, "capture_id", "left")
             .select("capture_id", "deduplicated_to", F.col("deduplicated_to").isNotNull().alias("is_duplicate")))
 
 
 def duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing row: the offer sku it deduplicates to, and whether it has one."""
-    return flag_duplicates(tables.listings(spark, data_dir), tables.offers(spark, data_dir))
+    listings = tables.listings(spark, data_dir)
+    return flag_duplicates(listings, offer_matches(listings, tables.offers(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- marts
@@ -316,10 +318,10 @@ def variant_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants_of(tables.listings(spark, data_dir))
 
 
-def facts_of(listings: DataFrame, offers: DataFrame) -> DataFrame:
+def facts_of(listings: DataFrame, offers: DataFrame, matches: DataFrame) -> DataFrame:
     cur = current_nonempty(listings.select("product_id", "capture_id", "scraped_at", "retailer_product_id",
                                            "source_url", "price_cad", "is_available", "product_name"))
-    m = offer_matches(listings, offers).select("capture_id", "matched_url")
+    m = matches.select("capture_id", "matched_url")
     prim = cur.join(m, "capture_id", "left").select(
         F.lit(PRIMARY_SOURCE).alias("source"), "product_id",
         F.col("retailer_product_id").alias("source_product_id"),
@@ -335,7 +337,8 @@ def facts_of(listings: DataFrame, offers: DataFrame) -> DataFrame:
 
 def source_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each current product was seen, at what price and when, in both retailers."""
-    return facts_of(tables.listings(spark, data_dir), tables.offers(spark, data_dir))
+    listings, offers = tables.listings(spark, data_dir), tables.offers(spark, data_dir)
+    return facts_of(listings, offers, offer_matches(listings, offers))
 
 
 def nutrition_dim(nutrition: DataFrame) -> DataFrame:
@@ -615,22 +618,23 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
         checks_of_nutrition(tables.nutrition_facts(spark, data_dir)).select(
             F.lit("nutrition").alias("dataset"), "check_name", "status", "value",
             F.lit(None).cast("long").alias("total"))), "quality_report")
-    write(dedup_across(listings, offers), "all_products_deduped")
+    matches = write(offer_matches(listings, offers), "offer_matches")
+    write(dedup_across(listings, offers, matches), "all_products_deduped")
     dim = write(type_dim(conformed), "dim_canonical_products")
     bridge = write(bridge_of(conformed, dim), "bridge")
     variants = variants_of(listings).join(
         bridge.where(F.col("source") == PRIMARY_SOURCE).select("product_id", "canonical_id"), "product_id", "left")
     write(variants, "dim_product_variants")
-    facts = facts_of(listings, offers).join(bridge.select("source", "product_id", "canonical_id"),
+    facts = facts_of(listings, offers, matches).join(bridge.select("source", "product_id", "canonical_id"),
                                             ["source", "product_id"], "left")
-    flags = (offer_matches(listings, offers).join(listings.select("capture_id", "product_id"), "capture_id")
+    flags = (matches.join(listings.select("capture_id", "product_id"), "capture_id")
              .groupBy("product_id").agg(F.max_by("matched_sku", "capture_id").alias("deduplicated_to")))
     facts = (facts.join(flags.withColumn("source", F.lit(PRIMARY_SOURCE)), ["source", "product_id"], "left")
              .withColumn("is_duplicate", F.col("deduplicated_to").isNotNull()))
     write(facts, "fct_product_sources")
     write(nutrition_dim(tables.nutrition_facts(spark, data_dir)), "dim_nutrition")
-    write(flag_duplicates(listings, offers), "duplicate_flags")
-    layers = ["stage/staged", "stage/quarantine", "stg_offers", "int_nutrition", "int_products", "quality_report",
+    write(flag_duplicates(listings, matches), "duplicate_flags")
+    layers = ["stage/staged", "stage/quarantine", "stg_offers", "int_nutrition", "int_products", "quality_report", "offer_matches",
               "all_products_deduped", "dim_canonical_products", "bridge", "dim_product_variants",
               "fct_product_sources", "dim_nutrition", "duplicate_flags"]
     del staged, stg_offers

@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from larder.functions.similarity import lcs_dp, lcs_lengths, scores, token_sort
+from larder.functions.similarity import lcs_dp, lcs_lengths, possible_pairs, scores, token_sort
 from larder.functions.text import WEAK_WORDS
 from larder.operators import fuzzy
 from larder.plans.catalogue import jobs
@@ -68,6 +68,17 @@ def test_bit_parallel_lcs_equals_dynamic_programming():
     assert list(lcs_lengths(a, b)) == [lcs_dp(x, y) for x, y in zip(a, b)]
 
 
+def test_bounds_lose_no_pair():
+    import random
+    rnd = random.Random(8)
+    words = ["".join(rnd.choice("aab cdé") for _ in range(rnd.randint(1, 30))) for _ in range(150)]
+    near = ["".join(c for c in w if rnd.random() < 0.8) + rnd.choice(["", "x", "aaa"]) for w in words]
+    for threshold in (60, 75, 90):
+        found = set(zip(*(x.tolist() for x in possible_pairs(words, near, threshold))))
+        reached = {(i, j) for i, a in enumerate(words) for j, b in enumerate(near) if 200 * lcs_dp(a, b) >= threshold * (len(a) + len(b))}
+        assert reached <= found and len(found) < len(words) * len(near)
+
+
 def test_rules_on_built_rows(spark):
     # Keys invented for the test: one pair per rule, plus a tie broken by the smaller url.
     left = spark.createDataFrame([
