@@ -141,7 +141,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = 1500) -> Qualit
     """
     marks = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     sizes = {r[0]: r[1] for r in marks.groupBy("quality").count().collect()}
-    chosen = sampled(marks, "quality", "doc_id", sample_docs)
+    # `sample_docs` bounds this table, so texts need not be dealt out to meet it.
+    chosen = F.broadcast(sampled(marks, "quality", "doc_id", sample_docs))
     rows = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").toPandas().sort_values(["doc_id", "text"])
     model = fit(list(rows["text"]), rows["quality"].to_numpy(np.int64))
     if len(sizes) == 2:  # a label that was sampled more thinly gets its share back
@@ -163,7 +164,8 @@ def quality_of(model: QualityModel, text: Column) -> Column:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document. One fold in four is held out from learning."""
-    docs = table(spark, data_dir, "documents").withColumn("held_out", fold(F.col("doc_id"), 4) == 2)
-    model = train(docs.where("not held_out"), table(spark, data_dir, "labels"))
+    held_out = fold(F.col("doc_id"), 4) == 2
+    docs = table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = train(docs.where("not held_out"), table(spark, data_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", "held_out", quality_of(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from larder.llm import exact, jaccard, language, licences, packing, pieces, quality
-from larder.llm.inputs import vocabulary_file, with_row_ids
+from larder.llm.inputs import fold, vocabulary_file, with_row_ids
 from larder.session import stored
 
 SCHEMA = "doc_id long, text string, lang string, row_id string, score double"  # two names that operators use themselves
@@ -173,6 +173,18 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert [s >= 0.5 for s in judge.predict([r[1] for r in rows[60:]])] == [bool(i % 2) for i in range(60, 80)]
 
 
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    docs = spark.createDataFrame([(i, prose(i, 30, [("ka", "lo"), ("ner", "tus")][i % 2])) for i in range(60)], "doc_id long, text string")
+    scores = []
+    for name, flipped in (("plain", 0), ("flipped", 1)):
+        held_out = fold(F.col("doc_id"), 4) == 2
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        quality_mark = F.when(held_out, F.lit(flipped)).otherwise(F.col("doc_id") % 2).cast("int")
+        docs.select("doc_id", quality_mark.alias("quality")).write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        scores.append([tuple(r) for r in quality.document_quality(spark, f"{tmp_path}/{name}").orderBy("doc_id").collect()])
+    assert scores[0] == scores[1] and 0 < sum(r[1] for r in scores[0]) < 60
+
+
 def test_pipeline_stages_accept_odd_and_empty_tables(spark, small_dir):
     for texts in ([], [*ODD, *ODD]):
         docs = documents(spark, texts)
