@@ -154,7 +154,8 @@ def verify(edges: DataFrame, members: DataFrame) -> DataFrame:
 
     Each centre `a` meets its neighbours in parts, so a centre with very many of them is no single task.
     """
-    stars = _in_parts(edges, "a", "b", STAR)
+    # Stored, because each is read more than once below.
+    stars = stored(_in_parts(stored(edges, "edges"), "a", "b", STAR), "star-parts")
     centres = stars.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("b")).distinct()
     rows = stored(stars.select("a", "part", "b").union(centres), "stars")
     texts = rows.join(members.select(F.col("row_id").alias("b"), "text"), "b")
