@@ -48,3 +48,16 @@ def test_gap_uses_the_price_in_force(spark, tmp_path):
         (dt.datetime(2026, 1, 31), 3.5, None, None), (day(2), 3.5, 4.0, -0.5), (day(3), 7.0, 6.0, 1.0), (day(3), 7.0, 6.0, 1.0),
         (day(9), 4.25, 4.0, 0.25),
     ]
+
+
+def test_many_changes_within_and_across_days(spark, tmp_path):
+    times = [dt.datetime(2026, 2, 1) + dt.timedelta(hours=5 * n) for n in range(60)]
+    prices = [float(1 + n // 2 % 3) for n in range(60)]
+    write(spark, tmp_path, "listings", [listing(n, 1, prices[n]) | {"scraped_at": times[n]} for n in range(60)])
+    seen = [times[0] + dt.timedelta(hours=7 * n, minutes=1) for n in range(50)]
+    write(spark, tmp_path, "offers", [{"sku": "123", "product_name": "Plain Oats", "product_url": "u", "price": "9", "scraped_at": t} for t in seen])
+    history = jobs.listing_price_history(spark, str(tmp_path)).orderBy("change_no").collect()
+    assert [(r.change_no, r.changed_at, r.price) for r in history] == [(n // 2, times[n], prices[n]) for n in range(0, 60, 2)]
+    assert [r.valid_until for r in history] == [*times[2::2], None]
+    gaps = jobs.retailer_price_gap(spark, str(tmp_path)).orderBy("observed_at").collect()
+    assert [r.listing_price for r in gaps] == [[p for t, p in zip(times, prices) if t <= at][-1] for at in seen]
