@@ -4,11 +4,15 @@ A document is the set of its five-word shingles; words are white-space separated
 case, and only their letters and digits count. Documents with equal sets form one class
 and are compared once.
 
-Candidates come from MinHash LSH banding. Every class has a signature in several trees,
-and classes with an equal prefix in a tree meet. The prefix has one length for all data: the longest
-at which a pair at the threshold is found with the wanted probability in at least one tree. Within a prefix's group the signatures decide which classes belong
-together, and connected classes form a family. All pairs of a family are then verified
-on the shingle sets themselves, in blocks; only counts and spanning links leave a block.
+Candidates come from a MinHash LSH forest. Every class has a long signature, cut into the paths of
+several prefix tries. Paths are dealt out by subtree and sorted, so that classes below one node stand next to
+each other. The search starts at the deepest level, where only very similar classes meet. The agreement of the signatures
+that meet shows how many similar pairs there are at each degree of similarity, and so what share of them this level
+misses. The matched prefix is shortened until the expected recall reaches the target: data whose copies differ
+by a few words stop deep in the tries, data with many pairs near the threshold go further up.
+
+Classes below one node whose signatures agree enough are connected, and connected classes form a family. All pairs of a
+family are then verified on the shingle sets themselves, in blocks; only counts and spanning links leave a block.
 
 Cases: texts with fewer than five words have one shingle, all their words. Texts without any word
 are linked to nothing, not even to each other. Repeated rows are copies of each other.
@@ -30,7 +34,8 @@ from larder.session import stored
 
 WORDS = 5
 SIMILAR = 0.8
-RECALL = 0.999
+#: Share of the similar pairs that are expected to meet below some node.
+RECALL = 0.9999
 TREES = 20
 DEEPEST = 8
 #: Signatures that agree less than this cannot belong to similar sets: five standard deviations below the threshold.
@@ -40,12 +45,15 @@ BLOCK = 1000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def matched_depth(similar: float, recall: float, trees: int = TREES, deepest: int = DEEPEST) -> int:
-    """The longest prefix at which a pair as similar as `similar` meets in some tree with probability `recall`."""
-    depth = deepest
-    while depth > 1 and 1 - (1 - similar ** depth) ** trees < recall:
-        depth -= 1
-    return depth
+def expected_recall(met: dict[float, int], at: int, depth: int, similar: float, trees: int = TREES) -> float:
+    """The share of similar pairs that meet at `depth`, given how many met at depth `at` by their similarity.
+
+    A pair of similarity s meets in trees * s ** at of the tries on average, so those that met show how many pairs there
+    are. One further pair at the threshold is always assumed, so that few pairs give no false confidence.
+    """
+    s = np.array([similar, *met])
+    pairs = np.array([1.0, *met.values()]) / np.append(1.0, trees * s[1:] ** at)
+    return float(1 - (pairs * (1 - s ** depth) ** trees).sum() / pairs.sum())
 
 
 def _word_hashes(words: list[str]) -> np.ndarray:
@@ -78,13 +86,18 @@ def signature(shingle_set: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
-def _connected(signs: np.ndarray, agreeing: float) -> np.ndarray:
-    """For each signature, the first one that it is connected with through signatures that agree enough."""
+def _connected(signs: np.ndarray, agreeing: float, met: np.ndarray) -> np.ndarray:
+    """For each signature, the first one that it is connected with through signatures that agree enough.
+
+    Adds to `met` how many pairs were compared for each number of values that agree.
+    """
     root, open_rows = np.arange(len(signs)), np.arange(len(signs))
     while len(open_rows):
         first, waiting, open_rows = open_rows[0], [open_rows[0]], open_rows[1:]
         while waiting and len(open_rows):
-            near = (signs[open_rows] == signs[waiting.pop()]).mean(1) >= agreeing
+            equal = (signs[open_rows] == signs[waiting.pop()]).sum(1)
+            met += np.bincount(equal, minlength=len(met))
+            near = equal >= agreeing * signs.shape[1]
             root[open_rows[near]] = first
             waiting.extend(open_rows[near])
             open_rows = open_rows[~near]
@@ -105,11 +118,14 @@ def _blocks(df: DataFrame, group: str, member: str, sizes: DataFrame, most: int,
     return df.withColumn("task", F.when(F.col("parts") > 1, alone).otherwise(shared)).drop("other", "parts", "size")
 
 
-def families(classes: DataFrame, depth: int, dealt_over: int) -> DataFrame:
-    """Classes (row_id, signs) that may be similar, as (node, root)."""
+def meeting(classes: DataFrame, depth: int, dealt_over: int) -> DataFrame:
+    """Links (a, b) of classes (row_id, signs) that share the first `depth` steps of a path and agree enough.
+
+    Rows without `a` tell how many pairs (`met`) were compared that agree in `equal` values.
+    """
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            signs = np.frombuffer(b"".join(rows["signs"]), np.uint32).reshape(len(rows), TREES, depth).astype(np.uint64)
+            signs = np.frombuffer(b"".join(rows["signs"]), np.uint32).reshape(len(rows), TREES, DEEPEST).astype(np.uint64)
             key = np.broadcast_to(np.arange(TREES, dtype=np.uint64), (len(rows), TREES)).copy()
             for level in range(depth):
                 key = (key ^ (key >> np.uint64(31))) * _MIX + signs[:, :, level]
@@ -120,19 +136,37 @@ def families(classes: DataFrame, depth: int, dealt_over: int) -> DataFrame:
         ids = rows["row_id"].to_numpy()
         signs = np.frombuffer(b"".join(rows["signs"]), np.uint32).reshape(len(rows), -1)
         starts = np.flatnonzero((rows[["prefix", "left", "right"]].diff() != 0).any(axis=1))
-        root = np.arange(len(rows))
-        for start, end in zip(starts, np.append(starts[1:], len(rows))):
-            if end == start + 2:
-                root[start + 1] -= (signs[start] == signs[start + 1]).mean() >= AGREEING
-            else:
-                root[start:end] = start + _connected(signs[start:end], AGREEING)
-        linked = root != np.arange(len(rows))
-        return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]}).drop_duplicates()
+        ends = np.append(starts[1:], len(rows))
+        root, met = np.arange(len(rows)), np.zeros(signs.shape[1] + 1, np.int64)
+        two = starts[ends == starts + 2]  # most nodes have two classes below them
+        for some in np.array_split(two, len(two) // 10_000 + 1):
+            equal = (signs[some] == signs[some + 1]).sum(1)
+            met += np.bincount(equal, minlength=len(met))
+            root[some + 1] -= equal >= AGREEING * signs.shape[1]
+        for start, end in zip(starts[ends > starts + 2], ends[ends > starts + 2]):
+            root[start:end] = start + _connected(signs[start:end], AGREEING, met)
+        linked, equal = root != np.arange(len(rows)), np.flatnonzero(met)
+        links = pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]}, dtype="Int64").drop_duplicates()
+        return pd.concat([links, pd.DataFrame({"equal": equal, "met": met[equal]}, dtype="Int64")])[["a", "b", "equal", "met"]]
 
     keys = stored(classes.mapInPandas(prefixes, "prefix long, row_id long"), "prefixes")
     shared = keys.groupBy("prefix").agg(F.count("*").alias("size")).where("size > 1")
     dealt = _blocks(keys, "prefix", "row_id", shared, 20 * BLOCK, dealt_over).join(classes, "row_id")
-    return components(dealt.groupBy("task").applyInPandas(connect, "a long, b long"))
+    return stored(dealt.groupBy("task").applyInPandas(connect, "a long, b long, equal long, met long"), "meeting")
+
+
+def families(classes: DataFrame, similar: float, recall: float, dealt_over: int) -> tuple[DataFrame, int]:
+    """Classes (row_id, signs) that may be similar, as (node, root), and the depth at which they were found."""
+    depth = DEEPEST
+    while True:
+        found = meeting(classes, depth, dealt_over)
+        counts = found.where("a is null").groupBy("equal").agg(F.sum("met").alias("met")).collect()  # a row per number of values
+        # The values of the prefix agree in any case and tell nothing about the pair.
+        met = {(r["equal"] - depth) / (TREES * DEEPEST - depth): r["met"] for r in counts}
+        met = {s: n for s, n in met.items() if s >= similar}
+        if depth == 1 or expected_recall(met, depth, depth, similar) >= recall:
+            return components(found.where("a is not null").select("a", "b")), depth
+        depth = max((d for d in range(1, depth) if expected_recall(met, depth, d, similar) >= recall), default=1)
 
 
 def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -195,13 +229,11 @@ def near_copies(docs: DataFrame, similar: float = SIMILAR, recall: float = RECAL
     every row: row_id, doc_id, class_id (the smallest doc_id that it is connected with), links (the number of
     documents that it is linked to) and kept (true for one row of each connected group).
     """
-    depth = matched_depth(similar, recall)
-
     @F.pandas_udf("set binary, signs binary")
     def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([
-                (hashlib.blake2b(s.tobytes(), digest_size=16).digest(), signature(s, TREES * depth).tobytes()) if len(s) else (None, None)
+                (hashlib.blake2b(s.tobytes(), digest_size=16).digest(), signature(s, TREES * DEEPEST).tobytes()) if len(s) else (None, None)
                 for s in shingles(texts)], columns=["set", "signs"])
 
     rows = stored(docs.select("row_id", "doc_id", summary.asNondeterministic()("text").alias("s")).select("row_id", "doc_id", "s.*"), "signatures")
@@ -211,7 +243,7 @@ def near_copies(docs: DataFrame, similar: float = SIMILAR, recall: float = RECAL
     same = stored(same.select("set", "first", F.col("first.row_id").alias("row_id"), "copies"), "classes")
     classes = rows.select("row_id", "signs").join(same.select("row_id"), "row_id")
     dealt_over = rows.count() // 4000 + 1
-    family = stored(families(stored(classes, "class-signatures"), depth, dealt_over), "families")
+    family, _ = families(stored(classes, "class-signatures"), similar, recall, dealt_over)
 
     sizes = family.groupBy("root").agg(F.count("*").alias("size"))
     members = _blocks(family.withColumnRenamed("node", "row_id"), "root", "row_id", sizes, BLOCK, dealt_over)

@@ -142,6 +142,23 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, block):
     assert sum(r.kept for r in found) == len({r.class_id for r in found})
 
 
+def test_matched_prefix_is_shortened_as_far_as_the_pairs_need(spark):
+    def depth(changed, pairs=300, values=jaccard.TREES * jaccard.DEEPEST):
+        """The depth for made-up signatures of which each second one has a share of other values."""
+        rng, rows = np.random.default_rng(2), []
+        for pair in range(pairs):
+            sign = rng.integers(0, 2**32, values, np.uint32)
+            other = np.where(rng.random(values) < changed, rng.integers(0, 2**32, values, np.uint32), sign)
+            rows += [(2 * pair, sign.tobytes()), (2 * pair + 1, other.tobytes())]
+        classes = stored(spark.createDataFrame(rows, "row_id long, signs binary"), "test-signatures")
+        family, found_at = jaccard.families(classes, 0.8, jaccard.RECALL, 1)
+        assert family.count() == 2 * pairs
+        return found_at
+
+    assert depth(0.02) == jaccard.DEEPEST > 5 >= depth(0.18)
+    assert jaccard.expected_recall({}, 8, 8, 0.8) == pytest.approx(1 - (1 - 0.8 ** 8) ** jaccard.TREES)
+
+
 def test_blocks_of_a_large_family_do_not_share_a_task(spark):
     rows = spark.range(2000).select(F.col("id").alias("row_id"), F.when(F.col("id") < 1900, 0).otherwise(F.col("id")).alias("root"))
     dealt = jaccard._blocks(rows, "root", "row_id", rows.groupBy("root").agg(F.count("*").alias("size")), 100, 1).toPandas()
