@@ -35,7 +35,7 @@ from larder.session import stored
 WORDS = 5
 SIMILAR = 0.8
 #: Share of the similar pairs that are expected to meet below some node.
-RECALL = 0.9999
+RECALL = 0.9995
 TREES = 20
 DEEPEST = 8
 #: Signatures that agree less than this cannot belong to similar sets: five standard deviations below the threshold.

@@ -8,15 +8,17 @@ inner products decide.
 How far to look depends on the data. Exact neighbours of a bounded sample of queries show how
 far apart neighbours lie on the curve that brings them closest, and the window is the distance
 that holds the wanted share of them. On clustered vectors it is a small part of a curve. On vectors
-without structure it grows until most of the table is compared, since no order helps there.
+without structure it grows until most of the table is compared, since no order helps there. Queries
+that find too few vectors search again with wider windows, in the end among all vectors.
 
 Cases: vectors that are null, empty, zero or hold null or non-finite components take no part,
 nor do rows without an id or vectors of a length other than the most common one. Of several rows with
-one id, the largest vector counts. Ties go to the smaller id. With few vectors all are compared.
+one id, the largest vector counts. Ties go to the smaller id. With few vectors every query gets all others.
+Repeated rows count once, an empty table gives an empty result, and other columns are not read.
 """
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,8 @@ BITS = 12
 #: Share of true neighbours that the windows of the sampled queries must hold.
 WINDOW_RECALL = 0.96
 SAMPLED_QUERIES = 200
+#: Vectors between two quantiles of a curve in large tables. Ranges are at least two quantiles long.
+ROWS_PER_MARK = 5000
 #: Candidates, and queries, compared in one block at most, on average over the parts of a range.
 BLOCK = 50_000
 
@@ -104,12 +108,12 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids:
 
 
 def _parts(rows: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each range of each curve, into how many parts its candidates and its queries are cut.
+    """For each range of each curve, into how many parts its candidates and the queries that look into it are cut.
 
     Equal vectors share one place on every curve, so one range can hold most of a table.
     """
-    around = np.pad(rows, ((0, 0), (1, 1)))
-    return -(-(around[:, :-2] + rows + around[:, 2:]) // BLOCK), -(-queries // BLOCK)
+    around = np.pad(queries, ((0, 0), (1, 1)))
+    return -(-rows // BLOCK), -(-(around[:, :-2] + queries + around[:, 2:]) // BLOCK)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -136,14 +140,15 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 20) -> DataFrame:
         return pd.Series(list(places(_matrix(column)))) if len(column) else pd.Series([], dtype=object)
 
     placed = stored(rows.withColumn("place", place("embedding")).withColumn("is_query", F.coalesce(is_query, F.lit(False))), "placed")
-    # Places become shares of the table through quantiles of each curve.
-    steps = [i / 1000 for i in range(1001)]
+    # Places become shares of the table through quantiles of each curve, which are as many as the table needs.
+    marked = max(1000, total // ROWS_PER_MARK)
+    steps = [i / marked for i in range(marked + 1)]
     wide = placed.select(*[F.col("place")[c].alias(f"c{c}") for c in range(CURVES)])
-    marks = np.array(wide.agg(*[F.percentile_approx(c, steps, 10_000) for c in wide.columns]).first(), np.int64)
+    marks = np.array(wide.agg(*[F.percentile_approx(c, steps, 10 * marked) for c in wide.columns]).first(), np.int64)
 
     def shares(column: pd.Series) -> np.ndarray:
         spots = np.stack(column.to_numpy())
-        return np.stack([(np.searchsorted(m, s, "left") + np.searchsorted(m, s, "right")) / 2002 for m, s in zip(marks, spots.T)], 1)
+        return np.stack([(np.searchsorted(m, s, "left") + np.searchsorted(m, s, "right")) / (2 * marked + 2) for m, s in zip(marks, spots.T)], 1)
 
     # Exact neighbours of a few queries show how wide the windows must be.
     sample = placed.where("is_query").orderBy(F.xxhash64("vec_id")).limit(SAMPLED_QUERIES).toPandas()
@@ -160,10 +165,26 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 20) -> DataFrame:
     pairs = exact.join(placed.select("vec_id", "place"), "vec_id").select("query_id", "place").toPandas()
     own = dict(zip(some_ids, shares(sample["place"])))
     apart = np.abs(np.stack([own[q] for q in pairs["query_id"]]) - shares(pairs["place"])).min(1) if len(pairs) else np.ones(1)
-    window = float(np.quantile(apart, WINDOW_RECALL)) + 0.002
+    window = float(np.quantile(apart, WINDOW_RECALL)) + 2 / marked
 
     # Each curve is cut into ranges as long as the window; a query looks into its own and its neighbours.
-    ranges = max(1, int(1 / window))
+    ranges, wanted = max(1, int(1 / window)), min(most, total - 1)
+    found = stored(_search(placed, shares, ranges, most), "neighbours")
+    while ranges > 1:
+        enough = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= wanted).select("vec_id")
+        short = placed.where("is_query").select("vec_id").join(enough, "vec_id", "left_anti")
+        if short.isEmpty():
+            break
+        ranges //= 4
+        again = placed.join(short.withColumn("short", F.lit(True)), "vec_id", "left").withColumn("is_query", F.coalesce("short", F.lit(False))).drop("short")
+        found = found.join(enough.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi")
+        found = stored(found.unionByName(_search(again, shares, max(1, ranges), most)), "neighbours")
+    return found
+
+
+def _search(placed: DataFrame, shares: Callable[[pd.Series], np.ndarray], ranges: int, most: int) -> DataFrame:
+    """The best rows for each query of `placed`, from its own range and the two beside it on every curve."""
+    spark = placed.sparkSession
 
     def spots(column: pd.Series) -> np.ndarray:
         return np.minimum((shares(column) * ranges).astype(np.int64), ranges - 1)
@@ -183,7 +204,7 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 20) -> DataFrame:
             if len(batch):
                 curve = np.tile(np.arange(CURVES), len(batch))
                 again = np.repeat(np.arange(len(batch)), CURVES)
-                rows = batch.iloc[again][["vec_id", "embedding", "is_query"]]
+                rows = batch.iloc[again][["vec_id", "embedding"]]
                 yield rows.assign(curve=curve, spot=spots(batch["place"]).ravel())
 
     counted = placed.select("place", "is_query").mapInPandas(count, "curve int, spot long, n long, queries long")
@@ -191,11 +212,11 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 20) -> DataFrame:
     sizes = np.zeros((2, CURVES, ranges), np.int64)
     sizes[:, counted["curve"], counted["spot"]] = counted[["n", "queries"]].to_numpy().T
     parts, query_parts = _parts(*sizes)
-    curve, spot = np.nonzero(query_parts)
+    curve, spot = np.nonzero(parts * query_parts)
     cut = spark.createDataFrame(
         list(zip(curve.tolist(), spot.tolist(), parts[curve, spot].tolist(), query_parts[curve, spot].tolist())),
         "curve int, spot long, parts int, query_parts int")
-    cut = F.broadcast(cut)  # one row for each range, a few thousand whatever the table is
+    cut = F.broadcast(cut)  # one row for each range, of which there is one for thousands of vectors
 
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
@@ -203,11 +224,13 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 20) -> DataFrame:
     def one_of(count: str) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
 
-    dealt_type = "vec_id long, embedding array<double>, is_query boolean, curve int, spot long"
-    asks = placed.mapInPandas(deal, dealt_type).where("is_query").join(cut, ["curve", "spot"]).select(
+    # Queries go to three ranges of each curve, so that the many other vectors need to go to one only.
+    dealt_type = "vec_id long, embedding array<double>, curve int, spot long"
+    asks = placed.where("is_query").mapInPandas(deal, dealt_type).withColumn(
+        "spot", F.explode(F.array(F.col("spot") - 1, F.col("spot"), F.col("spot") + 1)))
+    asks = asks.join(cut, ["curve", "spot"]).select(
         "curve", "spot", "vec_id", "embedding", one_of("query_parts").alias("query_part"), every("parts").alias("part"))
-    looks = placed.mapInPandas(deal, dealt_type).select("curve", F.explode(F.array(F.col("spot") - 1, F.col("spot"), F.col("spot") + 1)).alias("spot"), "vec_id", "embedding")
-    looks = looks.join(cut, ["curve", "spot"]).select(
+    looks = placed.mapInPandas(deal, dealt_type).join(cut, ["curve", "spot"]).select(
         "curve", "spot", "vec_id", "embedding", one_of("parts").alias("part"), every("query_parts").alias("query_part"))
 
     def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
@@ -216,7 +239,7 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 20) -> DataFrame:
         return _best(_matrix(queries["embedding"]), queries["vec_id"].to_numpy(), _matrix(rows["embedding"]), rows["vec_id"].to_numpy(), most)
 
     key = ["curve", "spot", "part", "query_part"]
-    return _ranked(asks.groupBy(*key).cogroup(looks.groupBy(*key)).applyInPandas(compare, found_type), most)
+    return _ranked(asks.groupBy(*key).cogroup(looks.groupBy(*key)).applyInPandas(compare, "query_id long, vec_id long, score double"), most)
 
 
 def _ranked(found: DataFrame, most: int) -> DataFrame:

@@ -34,8 +34,20 @@ def test_a_range_that_holds_most_vectors_is_compared_in_more_parts():
     rows = np.full((neighbours.CURVES, 499), 4000)
     rows[:, 7] = 1_000_000
     parts, query_parts = neighbours._parts(rows, rows // 10)
-    assert (parts[:, 6:9] >= 1_000_000 / neighbours.BLOCK).all() and (np.delete(parts, [6, 7, 8], 1) == 1).all()
-    assert query_parts[0, 7] == 2 and query_parts[0, 8] == 1
+    assert (parts[:, 7] == 1_000_000 / neighbours.BLOCK).all() and (np.delete(parts, 7, 1) == 1).all()
+    assert (query_parts[:, 6:9] == 3).all() and (np.delete(query_parts, [6, 7, 8], 1) == 1).all()
+
+
+@pytest.mark.parametrize("count", [1, 2, 20, 45])
+def test_few_vectors_are_all_found(spark, count):
+    vectors = np.random.default_rng(count).normal(size=(count, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, F.col("vec_id") % 20 == 0).toPandas()
+    for query in range(0, count, 20):
+        order = [i for i in np.argsort(-(vectors * vectors[query]).sum(1)) if i != query]
+        got = found[found.query_id == query].sort_values("rank")
+        assert len(got) == min(20, count - 1)
+        assert count > 21 or list(got.vec_id) == order
 
 
 def test_hilbert_curve_visits_neighbouring_cells():
