@@ -20,10 +20,10 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.inputs import table
+from larder.llm.inputs import table, with_row_ids
 from larder.session import work_dir
 
 RECORD_END = "\r\n\r\n"
@@ -54,18 +54,20 @@ def _record(kind: Column | str, record_id: Column, uri: Column, media: str, bloc
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:00Z") -> None:
-    """Write request, response (or revisit) and metadata records for rows of (page_id, url, html)."""
+    """Write request, response (or revisit) and metadata records for rows of (page_id, url, html).
+
+    Of pages with equal payloads the one with the largest id is the response. Rows meet it through one small row
+    per payload, so Spark can split a payload that a large share of all pages has.
+    """
     html, url = F.coalesce("html", F.lit("")), F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20")
-    rows = pages.select("page_id", url.alias("url"), html.alias("html"), F.coalesce("page_id", F.lit(-(1 << 63))).alias("order"))
-    rows = rows.withColumn("digest", base32_sha1(F.col("html").cast("binary")))
-    largest = rows.groupBy("digest").agg(F.max("order").alias("largest"))
-    twin = F.row_number().over(Window.partitionBy("digest", "order").orderBy("url"))
-    rows = rows.join(largest, "digest").withColumn("twin", twin)
-    first = (F.col("order") == F.col("largest")) & (F.col("twin") == 1)
-    own = [F.col("digest"), F.col("order"), F.col("twin")]
+    rows = with_row_ids(pages.select("page_id", url.alias("url"), html.alias("html"), base32_sha1(html.cast("binary")).alias("digest")))
+    # Nulls are smaller than all ids.
+    largest = rows.groupBy("digest").agg(F.max(F.struct("page_id", "row_id")).alias("largest"))
+    rows = rows.join(largest.select("digest", F.col("largest.row_id").alias("largest")), "digest")
+    first, own = F.col("row_id") == F.col("largest"), [F.col("digest"), F.col("row_id")]
     main, uri = _record_id("response", *own), F.col("url")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit("\r\n\r\n"))
-    refers = F.when(~first, F.concat(F.lit("WARC-Refers-To: "), _record_id("response", F.col("digest"), F.col("largest"), F.lit(1))))
+    refers = F.when(~first, F.concat(F.lit("WARC-Refers-To: "), _record_id("response", F.col("digest"), F.col("largest"))))
     together = F.concat(F.lit("WARC-Concurrent-To: "), main)
     host, path = F.regexp_extract("url", "^[a-zA-Z]+://([^/?#]*)", 1), F.regexp_extract("url", "^[a-zA-Z]+://[^/?#]*([^#]*)", 1)
     request = F.concat(F.lit("GET "), F.when(path == "", "/").otherwise(path), F.lit(" HTTP/1.1\r\nHost: "), host, F.lit("\r\n\r\n"))

@@ -1,6 +1,7 @@
 """Vector search, archives and chat logs on rows that the tests make up."""
 import base64
 import hashlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -82,3 +83,18 @@ def test_chat_log_folds_and_reads_back(spark):
     digests = {r.conv_id: r for r in chat.transcript_digests(log).collect()}
     assert digests[1].loss_sha256 == hashlib.sha256(b"final text").hexdigest() and digests[1].n_turns == 2 and len(digests) == 3
     assert not chat.transcript_digests(log.where("false")).count()
+
+
+def test_archived_pages_equal_brute_force(spark, data_root):
+    for size in ("odd", "sf0.001"):
+        pages = spark.read.parquet(f"{data_root}/{size}/pages.parquet").select("page_id", "html").toPandas()
+        groups = defaultdict(list)
+        for page, html in zip(pages.page_id, pages.html):
+            groups[(html or "").encode()].append(None if page != page else page)
+        want = []
+        for body, ids in groups.items():
+            ids.sort(key=lambda i: (i is not None, i))
+            digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+            want += [(i, len(body), digest, "revisit", ids[-1]) for i in ids[:-1]] + [(ids[-1], len(body), digest, "response", None)]
+        got = [tuple(r)[:5] for r in warc.archived_pages(spark, f"{data_root}/{size}").collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)
