@@ -16,12 +16,16 @@ from larder.llm.inputs import new_name, table, vocabulary_file, with_row_ids
 from larder.session import stored
 
 
+#: Documents go whose most likely language has a lower probability than this.
+SURE = 0.5
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language is found; those without a letter go."""
+    """Keep documents whose language is found; those without a letter go, and those of which no language is SURE."""
     model = language.train(docs.select("doc_id", "text", "lang"), vocabulary_file(language.VOCABULARY))
     found = new_name(docs, "found")
     rows = docs.withColumn(found, language.language_of(model, F.col("text")))
-    return rows.where((F.col(f"{found}.lang") != language.UNDETERMINED) & (F.col(f"{found}.score") >= 0.5)).drop(found)
+    return rows.where((F.col(f"{found}.lang") != language.UNDETERMINED) & (F.col(f"{found}.score") >= SURE)).drop(found)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
