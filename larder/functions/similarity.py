@@ -9,6 +9,8 @@ once with numpy: one 64-bit word per pair, one step per character of a.
 """
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 WORD = 64
@@ -43,40 +45,73 @@ def _code_points(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return flat, lens
 
 
-#: Columns that letters and letter pairs are dealt over. Two that share a column only raise a bound.
-_COLUMNS = 512
+#: 64-bit words of a string's signatures: one of its characters, one of its pairs of neighbouring characters.
+_CHARACTER_WORDS, _PAIR_WORDS = 2, 8
+
 
+def _signatures(owner: np.ndarray, codes: np.ndarray, strings: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per string, a bit for each of its codes, and how many codes found their bit taken. The second occurrence of a code counts as another code.
 
-def _occurrences(owner: np.ndarray, codes: np.ndarray, strings: int) -> np.ndarray:
-    """Per string, how many of its codes fall into each column. The second occurrence of a code counts as another code."""
+    The most frequent codes have different bits; the others share them.
+    """
     order = np.lexsort((codes, owner))
     first = np.ones(len(codes), bool)
     first[1:] = (np.diff(owner[order]) != 0) | (np.diff(codes[order]) != 0)
     at = np.arange(len(codes))
     nth = at - np.maximum.accumulate(np.where(first, at, 0))
-    mixed = (codes[order].astype(np.uint64) * np.uint64(64) + nth.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    column = (mixed >> np.uint64(55)).astype(np.int64)
-    return np.bincount(owner[order] * _COLUMNS + column, minlength=strings * _COLUMNS).reshape(strings, _COLUMNS).astype(np.float32)
+    _, code, counts = np.unique((codes[order] << 20) + nth, return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), dtype=np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    bits = np.zeros((strings, 64 * words), bool)
+    bits[owner[order], rank[code] % (64 * words)] = True
+    return np.packbits(bits, axis=1).view(np.uint64), np.bincount(owner, minlength=strings) - bits.sum(axis=1)
 
 
-def possible_pairs(left: list[str], right: list[str], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def possible_pair_blocks(left: list[str], right: list[str], threshold: float, size: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs whose score can reach `threshold`, by two upper bounds of the LCS that need no alignment.
 
     It is at most the number of shared characters. And with b shared pairs of neighbouring characters it is at most
     (b + la + lb + 1) / 3: each character outside the LCS breaks at most two pairs of its own string and one of the other.
-    Both numbers come from matrix products.
+    Both numbers are at most the shared bits of two signatures plus the codes of the left string that found their bit taken.
+    A block holds about `size` pairs, and all pairs of each left string in it.
     """
-    features = []
-    for strings in (left, right):
-        flat, lens = _code_points(strings)
-        owner = np.repeat(np.arange(len(strings), dtype=np.int64), lens)
-        inside = owner[1:] == owner[:-1]
-        pairs = flat[:-1].astype(np.int64) * 0x110000 + flat[1:]
-        features.append((lens, _occurrences(owner, flat.astype(np.int64), len(strings)), _occurrences(owner[1:][inside], pairs[inside], len(strings))))
-    (la, one, two), (lb, other_one, other_two) = features
-    total = la[:, None] + lb[None, :]
-    needed = threshold * total / 200 - 1e-6
-    return np.nonzero((one @ other_one.T >= needed) & (two @ other_two.T + total + 1 >= 3 * needed))
+    flat, lens = _code_points([*left, *right])
+    owner = np.repeat(np.arange(len(lens), dtype=np.int64), lens)
+    inside = owner[1:] == owner[:-1]
+    pairs = flat[:-1].astype(np.int64) * 0x110000 + flat[1:]
+    one, one_lost = _signatures(owner, flat.astype(np.int64), len(lens), _CHARACTER_WORDS)
+    two, two_lost = _signatures(owner[1:][inside], pairs[inside], len(lens), _PAIR_WORDS)
+    la, lb = lens[:len(left)], lens[len(left):]
+    other_one, other_two = one[len(left):], two[len(left):]
+    columns = [np.ascontiguousarray(c) for c in other_one.T]
+    least: dict[tuple[int, int], np.ndarray] = {}
+    found, held = [], 0
+    for i in range(len(left)):
+        kind = int(la[i]), int(one_lost[i])
+        if kind not in least:
+            # No two signatures share more than 128 bits, so 255 stands for any greater number.
+            least[kind] = np.clip(np.ceil(threshold * (la[i] + lb) / 200 - 1e-6) - one_lost[i], 0, 255).astype(np.uint8)
+        shared = np.bitwise_count(columns[0] & one[i, 0])
+        for word in range(1, _CHARACTER_WORDS):
+            shared += np.bitwise_count(columns[word] & one[i, word])
+        near = np.flatnonzero(shared >= least[kind])
+        total = la[i] + lb[near]
+        both = np.bitwise_count(other_two[near] & two[i]).sum(axis=1, dtype=np.int64) + two_lost[i]
+        near = near[both + total + 1 >= 3 * (threshold * total / 200 - 1e-6)]
+        if len(near):
+            found.append((np.full(len(near), i, dtype=np.int64), near))
+            held += len(near)
+        if held >= size:
+            yield tuple(np.concatenate(x) for x in zip(*found))
+            found, held = [], 0
+    if found:
+        yield tuple(np.concatenate(x) for x in zip(*found))
+
+
+def possible_pairs(left: list[str], right: list[str], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of possible_pair_blocks."""
+    blocks = [*possible_pair_blocks(left, right, threshold)] or [(np.zeros(0, np.int64),) * 2]
+    return tuple(np.concatenate(x) for x in zip(*blocks))
 
 
 def pair_lcs(left: list[str], right: list[str], li: np.ndarray, rj: np.ndarray, batch: int = 1_000_000) -> np.ndarray:

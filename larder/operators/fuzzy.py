@@ -7,15 +7,13 @@ Exact mode considers every pair that could reach the threshold. Pairs are never
 materialised as rows: both sides are reduced to distinct keys, cut into tiles
 of bounded size by key length (a pair whose lengths differ too much cannot
 reach the threshold) and by hash, and each (left tile, right tile) is scored
-inside one Python task. There, two matrix products bound the score of all pairs
-by the characters and neighbouring characters that they share; the LCS is computed
-only for the few that remain. Only the best right key per left key leaves a task.
-The products still grow with the number of pairs, so exact mode suits
-registry-sized right sides.
-
-Blocked mode is the scalable form: candidates are pairs sharing one of each
-key's rarest informative tokens, found with an equi-join on the token, then
-scored the same way.
+inside one Python task. There, bit signatures bound the score of all pairs by the
+characters and neighbouring characters that they share; the LCS is computed only
+for the few that remain. Only the best right key per left key leaves a task.
+The signatures are still compared for each pair, a few nanoseconds apiece.
+
+Blocked mode compares fewer: candidates are pairs sharing one of each key's
+rarest informative tokens. The keys of a token meet in tiles of the same kind.
 """
 from __future__ import annotations
 
@@ -27,14 +25,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.similarity import pair_lcs, possible_pairs
+from larder.functions.similarity import pair_lcs, possible_pair_blocks
 from larder.functions.text import WEAK_WORDS, sorted_tokens
 from larder.session import materialize
 
 MIN_KEY_LENGTH = 5
 THRESHOLD = 75
-# Candidate pairs scored together in the blocked mode's Python tasks.
-SCORE_CHUNK = 250_000
+# Most keys of one side in a tile.
+TILE = 20_000
+# Key lengths are banded together if they differ by less than this factor.
+BAND = 1.2
 
 _WEAK = frozenset(WEAK_WORDS)
 
@@ -56,20 +56,24 @@ def _best_in_block(lkeys, lsorted, rkeys, rsorted, rids, li, rj, threshold: int)
     lcs = pair_lcs(lsorted, rsorted, li, rj)
     la = np.array([len(s) for s in lsorted], dtype=np.int64)[li]
     lb = np.array([len(s) for s in rsorted], dtype=np.int64)[rj]
-    keep = 200 * lcs >= threshold * (la + lb)
+    keep = np.nonzero(200 * lcs >= threshold * (la + lb))[0]
+    place = np.empty(len(rids), dtype=np.int64)
+    place[sorted(range(len(rids)), key=rids.__getitem__)] = np.arange(len(rids))
+    # Each left key's pairs from the best on, so that the first one that no rule rejects is its match.
+    keep = keep[np.lexsort((place[rj[keep]], -200.0 * lcs[keep] / (la + lb)[keep], li[keep]))]
+    starts = np.flatnonzero(np.diff(li[keep], prepend=-1))
     best: dict[int, tuple[float, str, int]] = {}
-    for k in np.nonzero(keep)[0]:
-        i, j, total, common = int(li[k]), int(rj[k]), int(la[k] + lb[k]), int(lcs[k])
-        ltok, rtok = lkeys[i].split(" "), rkeys[j].split(" ")
-        if 2 * common < total and len(ltok) == 1 and len(rtok) == 1:
-            continue
-        shared = set(ltok) & set(rtok)
-        if 200 * common < 85 * total and shared and shared <= _WEAK:
-            continue
-        score = 200.0 * common / total
-        cur = best.get(i)
-        if cur is None or score > cur[0] or (score == cur[0] and rids[j] < cur[1]):
-            best[i] = (score, rids[j], j)
+    for start, end in zip(starts, [*starts[1:], len(keep)]):
+        for k in keep[start:end]:
+            i, j, total, common = int(li[k]), int(rj[k]), int(la[k] + lb[k]), int(lcs[k])
+            ltok, rtok = lkeys[i].split(" "), rkeys[j].split(" ")
+            if 2 * common < total and len(ltok) == 1 and len(rtok) == 1:
+                continue
+            shared = set(ltok) & set(rtok)
+            if 200 * common < 85 * total and shared and shared <= _WEAK:
+                continue
+            best[i] = (200.0 * common / total, rids[j], j)
+            break
     rows = [(lkeys[i], rkeys[j], rid, s) for i, (s, rid, j) in best.items()]
     return pd.DataFrame(rows, columns=["lkey", "rkey", "rid", "score"])
 
@@ -109,8 +113,21 @@ def _same_words(left: DataFrame, lkey: str, right: DataFrame, rkey: str, rid: st
     return L, R, same
 
 
+def _best_in_tiles(left: DataFrame, right: DataFrame, tile: list[str], threshold: int) -> DataFrame:
+    """Best right key per left key among the pairs that meet in a tile."""
+    def score_tile(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+        if lp.empty or rp.empty:
+            return pd.DataFrame(columns=["lkey", "rkey", "rid", "score"])
+        sides = [list(c) for c in (lp.lkey, lp.lsorted, rp.rkey, rp.rsorted, rp.rid)]
+        found = [_best_in_block(*sides, li, rj, threshold) for li, rj in possible_pair_blocks(sides[1], sides[3], threshold)]
+        return pd.concat(found, ignore_index=True) if found else pd.DataFrame(columns=["lkey", "rkey", "rid", "score"])
+
+    # Both sides' tile keys must have identical types, or their rows hash to different partitions.
+    return _pick_best(left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInPandas(score_tile, MATCH_SCHEMA))
+
+
 def exact_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, rid: str,
-                     threshold: int = THRESHOLD, tile: int = 2000) -> DataFrame:
+                     threshold: int = THRESHOLD, tile: int = TILE) -> DataFrame:
     """Best right key per distinct left key over all pairs: columns lkey, rkey, rid, score."""
     spark = left.sparkSession
     L, R, same = _same_words(left, lkey, right, rkey, rid)
@@ -118,41 +135,29 @@ def exact_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, ri
     # Key-length histograms: one row per distinct length, so tiny and safe to collect.
     nl = {r[0]: r[1] for r in L.groupBy("llen").count().collect()}
     nr = {r[0]: r[1] for r in R.groupBy("rlen").count().collect()}
-    plan = []
-    for la, cl in nl.items():
-        lbs = [lb for lb in nr if _compatible(la, lb, threshold)]
-        total = sum(nr[lb] for lb in lbs)
-        if not total:
-            continue
-        kl, kr = math.ceil(cl / tile), math.ceil(total / tile)
-        plan += [(la, lb, kl, kr) for lb in lbs]
-    if not plan:
+    bands: dict[int, list[int]] = {}
+    for la in nl:
+        bands.setdefault(int(math.log(la, BAND)), []).append(la)
+    left_plan, right_plan = [], []
+    for band, las in bands.items():
+        lbs = [lb for lb in nr if any(_compatible(la, lb, threshold) for la in las)]
+        if lbs:
+            kl, kr = math.ceil(sum(nl[la] for la in las) / tile), math.ceil(sum(nr[lb] for lb in lbs) / tile)
+            left_plan += [(la, band, kl, kr) for la in las]
+            right_plan += [(lb, band, kl, kr) for lb in lbs]
+    if not left_plan:
         return same
-    plan_df = F.broadcast(spark.createDataFrame(plan, "la int, lb int, kl int, kr int"))
-    # Built separately from plan_df so the two sides of the cogroup share no lineage.
-    left_plan = F.broadcast(spark.createDataFrame(sorted({(a, k1, k2) for a, _, k1, k2 in plan}),
-                                                  "la int, kl int, kr int"))
-    lrep = (L.join(left_plan, L.llen == F.col("la"))
-            .withColumn("lchunk", F.pmod(F.xxhash64("lkey"), F.col("kl")).cast("int"))
-            .withColumn("rchunk", F.explode(F.sequence(F.lit(0), F.col("kr") - 1)))
-            .select(F.col("la").cast("int"), "lchunk", F.col("rchunk").cast("int"), "lkey", "lsorted"))
-    rrep = (R.join(plan_df, R.rlen == F.col("lb"))
-            .withColumn("rchunk", F.pmod(F.xxhash64("rkey"), F.col("kr")).cast("int"))
-            .withColumn("lchunk", F.explode(F.sequence(F.lit(0), F.col("kl") - 1)))
-            .select(F.col("la").cast("int"), F.col("lchunk").cast("int"), "rchunk", "rkey", "rsorted", "rid"))
 
-    def score_tile(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        if lp.empty or rp.empty:
-            return pd.DataFrame(columns=["lkey", "rkey", "rid", "score"])
-        li, rj = possible_pairs(list(lp.lsorted), list(rp.rsorted), threshold)
-        return _best_in_block(list(lp.lkey), list(lp.lsorted), list(rp.rkey), list(rp.rsorted),
-                              list(rp.rid), li, rj, threshold)
+    def dealt(keys: DataFrame, key: str, length: str, plan: list, own: str, other: str, columns: list[str]) -> DataFrame:
+        """Each key in its own chunk of its bands, once for every chunk of the other side."""
+        counts = {"lchunk": "kl", "rchunk": "kr"}
+        of = F.broadcast(spark.createDataFrame(plan, f"{length} int, band int, kl int, kr int"))
+        return keys.join(of, length).withColumn(own, F.pmod(F.xxhash64(key), F.col(counts[own])).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(counts[other]) - 1))).select("band", "lchunk", "rchunk", *columns)
 
-    # Both sides' tile keys must have identical types, or their rows hash to different partitions.
-    scored = (lrep.groupBy("la", "lchunk", "rchunk")
-              .cogroup(rrep.groupBy("la", "lchunk", "rchunk"))
-              .applyInPandas(score_tile, MATCH_SCHEMA))
-    return _pick_best(scored).unionByName(same)
+    lrep = dealt(L, "lkey", "llen", left_plan, "lchunk", "rchunk", ["lkey", "lsorted"])
+    rrep = dealt(R, "rkey", "rlen", right_plan, "rchunk", "lchunk", ["rkey", "rsorted", "rid"])
+    return _best_in_tiles(lrep, rrep, ["band", "lchunk", "rchunk"], threshold).unionByName(same)
 
 
 def rare_tokens(keys: DataFrame, key: str, stats: DataFrame, per_key: int) -> DataFrame:
@@ -164,53 +169,48 @@ def rare_tokens(keys: DataFrame, key: str, stats: DataFrame, per_key: int) -> Da
     return ranked.where(F.col("_r") <= per_key).select(key, "tok")
 
 
-def blocked_candidates(left: DataFrame, lkey: str, right: DataFrame, rkey: str, rid: str,
-                       per_key: int = 2) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Candidate (lkey, rkey) pairs sharing a rare token, the prepared sides, and the matches found without candidates."""
+def _blocks(left: DataFrame, lkey: str, right: DataFrame, rkey: str, rid: str, per_key: int) -> tuple[DataFrame, ...]:
+    """Each side's keys with one row per rare token, the prepared sides, and the matches found without candidates."""
     L, R, same = _same_words(left, lkey, right, rkey, rid)
     rest = L.where(F.col("same").isNull()).drop("same")
     lt = L.select("lkey", F.explode(F.array_distinct(F.split("lkey", " "))).alias("tok"))
     rt = R.select("rkey", F.explode(F.array_distinct(F.split("rkey", " "))).alias("tok"))
     stats = (lt.groupBy("tok").agg(F.count("*").alias("nl"))
              .join(rt.groupBy("tok").agg(F.count("*").alias("nr")), "tok")
-             .select("tok", (F.col("nl") * F.col("nr")).alias("cost")))
-    lb = rare_tokens(rest, "lkey", stats, per_key)
-    rb = rare_tokens(R, "rkey", stats, per_key)
-    pairs = lb.join(rb, "tok").select("lkey", "rkey").distinct()
-    lens = pairs.join(rest, "lkey").join(R, "rkey")
+             .select("tok", "nl", "nr", (F.col("nl") * F.col("nr")).alias("cost")))
+    stats = materialize(stats)
+    lb = rare_tokens(rest, "lkey", stats, per_key).join(rest, "lkey")
+    rb = rare_tokens(R, "rkey", stats, per_key).join(R, "rkey")
+    return lb, rb, stats, L, R, same
+
+
+def blocked_figures(left: DataFrame, lkey: str, right: DataFrame, rkey: str, rid: str) -> tuple[int, int, int]:
+    """Left keys, right keys, and different candidate pairs of compatible length, counted without listing them.
+
+    Pairs are counted per shared token and length; those that share both rare tokens come twice, and are taken off once.
+    """
+    lb, rb, _, L, R, _ = _blocks(left, lkey, right, rkey, rid, 2)
+
+    def counted(keys: DataFrame, key: str, length: str, n: str) -> DataFrame:
+        toks = keys.groupBy(key, length).agg(F.array_sort(F.collect_list("tok")).alias("toks"))
+        sets = F.when(F.size("toks") == 2, F.array(F.slice("toks", 1, 1), F.slice("toks", 2, 1), F.col("toks"))).otherwise(F.array("toks"))
+        return toks.select(length, F.explode(sets).alias("toks")).groupBy("toks", length).agg(F.count("*").alias(n))
+
     ok = 200 * F.least("llen", "rlen") >= THRESHOLD * (F.col("llen") + F.col("rlen"))
-    return lens.where(ok).select("lkey", "lsorted", "rkey", "rsorted", "rid"), L, R, same
+    pairs = counted(lb, "lkey", "llen", "nl").join(counted(rb, "rkey", "rlen", "nr"), "toks").where(ok)
+    sign = F.when(F.size("toks") == 1, 1).otherwise(-1)
+    return L.count(), R.count(), pairs.agg(F.sum(sign * F.col("nl") * F.col("nr"))).first()[0] or 0
 
 
 def blocked_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, rid: str,
-                       threshold: int = THRESHOLD, per_key: int = 2) -> DataFrame:
+                       threshold: int = THRESHOLD, per_key: int = 2, tile: int = TILE) -> DataFrame:
     """Best right key per left key among blocked candidates (same score and rules as exact)."""
-    cands, _, _, same = blocked_candidates(left, lkey, right, rkey, rid, per_key)
-
-    def score(b: pd.DataFrame) -> pd.DataFrame:
-        lk = pd.Index(b.lkey.unique())
-        rk = pd.Index(b.rkey.unique())
-        lsorted = b.drop_duplicates("lkey").set_index("lkey").loc[lk, "lsorted"].tolist()
-        rfirst = b.drop_duplicates("rkey").set_index("rkey").loc[rk]
-        li = lk.get_indexer(b.lkey).astype(np.int64)
-        rj = rk.get_indexer(b.rkey).astype(np.int64)
-        return _best_in_block(list(lk), lsorted, list(rk), rfirst.rsorted.tolist(),
-                              rfirst.rid.tolist(), li, rj, threshold)
-
-    def score_batches(batches):
-        # Arrow batches are small; score a few hundred thousand pairs at a time so the
-        # per-character tables are built once per chunk, not once per batch.
-        buf, n = [], 0
-        for b in batches:
-            if b.empty:
-                continue
-            buf.append(b)
-            n += len(b)
-            if n >= SCORE_CHUNK:
-                yield score(pd.concat(buf, ignore_index=True))
-                buf, n = [], 0
-        if buf:
-            yield score(pd.concat(buf, ignore_index=True))
-
-    scored = cands.mapInPandas(score_batches, MATCH_SCHEMA)
-    return _pick_best(scored).unionByName(same)
+    lb, rb, stats, _, _, same = _blocks(left, lkey, right, rkey, rid, per_key)
+    chunks = stats.select("tok", *[F.ceil(F.col(n) / tile).cast("int").alias(k) for n, k in (("nl", "kl"), ("nr", "kr"))])
+    lrep = lb.join(chunks, "tok").select(
+        "tok", F.pmod(F.xxhash64("lkey"), F.col("kl")).cast("int").alias("lchunk"),
+        F.explode(F.sequence(F.lit(0), F.col("kr") - 1)).alias("rchunk"), "lkey", "lsorted")
+    rrep = rb.join(chunks, "tok").select(
+        "tok", F.explode(F.sequence(F.lit(0), F.col("kl") - 1)).alias("lchunk"),
+        F.pmod(F.xxhash64("rkey"), F.col("kr")).cast("int").alias("rchunk"), "rkey", "rsorted", "rid")
+    return _best_in_tiles(lrep, rrep, ["tok", "lchunk", "rchunk"], threshold).unionByName(same)

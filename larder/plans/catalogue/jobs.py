@@ -184,13 +184,13 @@ def blocked_match_figures(spark: SparkSession, data_dir: str) -> dict:
     """Candidate pairs of the blocked match and its recall against the exact match."""
     left = _current_keys(spark, data_dir)
     right = _registry_keys(tables.registry(spark, data_dir))
-    cands, L, R, _ = fuzzy.blocked_candidates(left, "fk", right, "fk", "url")
+    left_keys, right_keys, candidates = fuzzy.blocked_figures(left, "fk", right, "fk", "url")
     exact = registry_fuzzy_match(spark, data_dir).select("product_id", "registry_url")
     blocked = registry_match_blocked(spark, data_dir).select("product_id", "registry_url")
     n_exact = exact.count()
     hit = exact.join(blocked, ["product_id", "registry_url"]).count()
     return {
-        "left_keys": L.count(), "right_keys": R.count(), "candidate_pairs": cands.count(),
+        "left_keys": left_keys, "right_keys": right_keys, "candidate_pairs": candidates,
         "exact_matches": n_exact, "blocked_matches": blocked.count(),
         "recall": (hit / n_exact) if n_exact else 1.0,
     }

@@ -140,3 +140,14 @@ def test_exact_match_does_not_depend_on_tiles_or_partitions(spark, small_dir):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert one_tile and tiled == one_tile
+
+
+def test_blocked_match_meets_keys_in_tiles(spark, small_dir):
+    """Small tiles give the same matches, and the counted candidates are those that a listing of all pairs has."""
+    left = jobs._current_keys(spark, small_dir)
+    right = jobs._registry_keys(jobs.tables.registry(spark, small_dir))
+    whole, tiled = ({tuple(r) for r in fuzzy.blocked_best_match(left, "fk", right, "fk", "url", tile=n).collect()} for n in (100000, 7))
+    assert whole and tiled == whole
+    lb, rb, _, L, R, _ = fuzzy._blocks(left, "fk", right, "fk", "url", 2)
+    pairs = lb.join(rb, "tok").where("200 * least(llen, rlen) >= 75 * (llen + rlen)").select("lkey", "rkey").distinct()
+    assert fuzzy.blocked_figures(left, "fk", right, "fk", "url") == (L.count(), R.count(), pairs.count())
