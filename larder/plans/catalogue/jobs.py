@@ -21,7 +21,7 @@ from larder.operators.joins import (
     flag_brand_exact, flag_brand_prefix, latest_primary_nutrition, primary_nutrition,
 )
 from larder.operators.rows import current_listings, primary_canonical_id
-from larder.session import checkpoint_root
+from larder.session import checkpoint_root, stored
 from larder.sources import tables
 from larder.sources.tables import PRIMARY_SOURCE, REGISTRY_SOURCE
 
@@ -185,8 +185,8 @@ def blocked_match_figures(spark: SparkSession, data_dir: str) -> dict:
     left = _current_keys(spark, data_dir)
     right = _registry_keys(tables.registry(spark, data_dir))
     left_keys, right_keys, candidates = fuzzy.blocked_figures(left, "fk", right, "fk", "url")
-    exact = registry_fuzzy_match(spark, data_dir).select("product_id", "registry_url")
-    blocked = registry_match_blocked(spark, data_dir).select("product_id", "registry_url")
+    exact = stored(registry_fuzzy_match(spark, data_dir).select("product_id", "registry_url"), "exact-matches")
+    blocked = stored(registry_match_blocked(spark, data_dir).select("product_id", "registry_url"), "blocked-matches")
     n_exact = exact.count()
     hit = exact.join(blocked, ["product_id", "registry_url"]).count()
     return {
