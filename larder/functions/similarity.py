@@ -34,10 +34,6 @@ def _lcs_long(a: str, b: str) -> int:
     return len(b) - bin(v).count("1")
 
 
-def _popcount(x: np.ndarray) -> np.ndarray:
-    return np.unpackbits(x.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=1).astype(np.int64)
-
-
 def _code_points(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All characters of `strings` as one uint32 array of code points, and each string's length."""
     lens = np.array([len(x) for x in strings], dtype=np.int64)
@@ -54,25 +50,29 @@ def _signatures(owner: np.ndarray, codes: np.ndarray, strings: int, words: int)
 
     The most frequent codes have different bits; the others share them.
     """
-    order = np.lexsort((codes, owner))
-    first = np.ones(len(codes), bool)
-    first[1:] = (np.diff(owner[order]) != 0) | (np.diff(codes[order]) != 0)
-    at = np.arange(len(codes))
-    nth = at - np.maximum.accumulate(np.where(first, at, 0))
-    _, code, counts = np.unique((codes[order] << 20) + nth, return_inverse=True, return_counts=True)
+    alphabet = np.unique(codes)
+    owner, code = np.divmod(np.sort(owner * len(alphabet) + np.searchsorted(alphabet, codes)), max(len(alphabet), 1))
+    first = np.ones(len(code), bool)
+    first[1:] = (np.diff(owner) != 0) | (np.diff(code) != 0)
+    at = np.arange(len(code))
+    # From the 16th occurrence on, a code finds its bit taken.
+    code += len(alphabet) * np.minimum(at - np.maximum.accumulate(np.where(first, at, 0)), 15)
+    counts = np.bincount(code)
     rank = np.empty(len(counts), dtype=np.int64)
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
     bits = np.zeros((strings, 64 * words), bool)
-    bits[owner[order], rank[code] % (64 * words)] = True
-    return np.packbits(bits, axis=1).view(np.uint64), np.bincount(owner, minlength=strings) - bits.sum(axis=1)
+    bits[owner, rank[code] % (64 * words)] = True
+    packed = np.packbits(bits, axis=1).view(np.uint64)
+    return packed, np.bincount(owner, minlength=strings) - np.bitwise_count(packed).sum(axis=1, dtype=np.int64)
 
 
-def possible_pair_blocks(left: list[str], right: list[str], threshold: float, size: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs whose score can reach `threshold`, by two upper bounds of the LCS that need no alignment.
+def possible_pair_blocks(left: list[str], right: list[str], threshold: int | np.ndarray, size: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs whose score can reach `threshold` (one number, or one per left string), by two upper bounds of the LCS that need no alignment.
 
     It is at most the number of shared characters. And with b shared pairs of neighbouring characters it is at most
     (b + la + lb + 1) / 3: each character outside the LCS breaks at most two pairs of its own string and one of the other.
     Both numbers are at most the shared bits of two signatures plus the codes of the left string that found their bit taken.
+    Each left string passes only over right strings whose length allows its threshold, and over one word of their signatures.
     A block holds about `size` pairs, and all pairs of each left string in it.
     """
     flat, lens = _code_points([*left, *right])
@@ -82,39 +82,64 @@ def possible_pair_blocks(left: list[str], right: list[str], threshold: float, si
     one, one_lost = _signatures(owner, flat.astype(np.int64), len(lens), _CHARACTER_WORDS)
     two, two_lost = _signatures(owner[1:][inside], pairs[inside], len(lens), _PAIR_WORDS)
     la, lb = lens[:len(left)], lens[len(left):]
-    other_one, other_two = one[len(left):], two[len(left):]
-    columns = [np.ascontiguousarray(c) for c in other_one.T]
-    least: dict[tuple[int, int], np.ndarray] = {}
-    found, held = [], 0
-    for i in range(len(left)):
-        kind = int(la[i]), int(one_lost[i])
-        if kind not in least:
-            # No two signatures share more than 128 bits, so 255 stands for any greater number.
-            least[kind] = np.clip(np.ceil(threshold * (la[i] + lb) / 200 - 1e-6) - one_lost[i], 0, 255).astype(np.uint8)
-        shared = np.bitwise_count(columns[0] & one[i, 0])
-        for word in range(1, _CHARACTER_WORDS):
-            shared += np.bitwise_count(columns[word] & one[i, word])
-        near = np.flatnonzero(shared >= least[kind])
-        total = la[i] + lb[near]
-        both = np.bitwise_count(other_two[near] & two[i]).sum(axis=1, dtype=np.int64) + two_lost[i]
-        near = near[both + total + 1 >= 3 * (threshold * total / 200 - 1e-6)]
+    least = np.broadcast_to(np.asarray(threshold, dtype=np.int64), len(left))
+    by_length = np.argsort(lb, kind="stable")
+    ordered = lb[by_length]
+    other_one, other_two = one[len(left):][by_length], two[len(left):][by_length]
+    # The first word has the most frequent characters; all others of the left string count as shared here.
+    first = np.ascontiguousarray(other_one[:, 0])
+    slack = one_lost[:len(left)] + np.bitwise_count(one[:len(left), 1:]).sum(axis=1, dtype=np.int64)
+
+    def closer(found: list[np.ndarray], owners: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the found pairs that also pass with whole signatures."""
+        i, j = np.repeat(np.array(owners, dtype=np.int64), [len(x) for x in found]), np.concatenate(found)
+        total, t = la[i] + ordered[j], least[i]
+        shared = sum((np.bitwise_count(one[i, w] & other_one[j, w]) for w in range(_CHARACTER_WORDS)), one_lost[i])
+        keep = 200 * shared >= t * total
+        i, j, total, t = i[keep], j[keep], total[keep], t[keep]
+        both = sum((np.bitwise_count(two[i, w] & other_two[j, w]) for w in range(_PAIR_WORDS)), two_lost[i])
+        keep = 200 * (both + total + 1) >= 3 * t * total
+        return i[keep], by_length[j[keep]]
+
+    needs: dict[tuple[int, int, int], tuple[int, int, np.ndarray]] = {}
+    common, count, enough = np.empty(len(right), np.uint64), np.empty(len(right), np.uint8), np.empty(len(right), bool)
+    blocks, held, found, owners, passed = [], 0, [], [], 0
+    for i, kind in enumerate(zip(la.tolist(), least.tolist(), slack.tolist())):
+        if kind not in needs:
+            length, t, spare = kind
+            fits = np.flatnonzero(200 * np.minimum(length, ordered) >= t * (length + ordered))
+            lo, hi = (int(fits[0]), int(fits[-1]) + 1) if len(fits) else (0, 0)
+            # No word has more than 64 bits, so 255 stands for any greater number.
+            needs[kind] = lo, hi, np.clip(-(-t * (length + ordered[lo:hi]) // 200) - spare, 0, 255).astype(np.uint8)
+        lo, hi, need = needs[kind]
+        n = hi - lo
+        np.bitwise_and(first[lo:hi], one[i, 0], out=common[:n])
+        np.greater_equal(np.bitwise_count(common[:n], out=count[:n]), need, out=enough[:n])
+        near = np.flatnonzero(enough[:n])
         if len(near):
-            found.append((np.full(len(near), i, dtype=np.int64), near))
-            held += len(near)
-        if held >= size:
-            yield tuple(np.concatenate(x) for x in zip(*found))
-            found, held = [], 0
-    if found:
-        yield tuple(np.concatenate(x) for x in zip(*found))
-
-
-def possible_pairs(left: list[str], right: list[str], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+            found.append(near + lo)
+            owners.append(i)
+            passed += len(near)
+        if passed >= 200_000:
+            blocks.append(closer(found, owners))
+            held += len(blocks[-1][0])
+            found, owners, passed = [], [], 0
+            if held >= size:
+                yield tuple(np.concatenate(x) for x in zip(*blocks))
+                blocks, held = [], 0
+    if passed:
+        blocks.append(closer(found, owners))
+    if blocks:
+        yield tuple(np.concatenate(x) for x in zip(*blocks))
+
+
+def possible_pairs(left: list[str], right: list[str], threshold: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of possible_pair_blocks."""
     blocks = [*possible_pair_blocks(left, right, threshold)] or [(np.zeros(0, np.int64),) * 2]
     return tuple(np.concatenate(x) for x in zip(*blocks))
 
 
-def pair_lcs(left: list[str], right: list[str], li: np.ndarray, rj: np.ndarray, batch: int = 1_000_000) -> np.ndarray:
+def pair_lcs(left: list[str], right: list[str], li: np.ndarray, rj: np.ndarray, batch: int = 1 << 15) -> np.ndarray:
     """LCS length of (left[li[k]], right[rj[k]]) for every k.
 
     Right strings of at most 64 characters are bit vectors; each right string's
@@ -160,7 +185,7 @@ def pair_lcs(left: list[str], right: list[str], li: np.ndarray, rj: np.ndarray,
             v = (v + u) | (v - u)
         lb = lb_all[b_idx].astype(np.uint64)
         low = np.where(lb >= WORD, _ONES, (np.uint64(1) << lb) - np.uint64(1))
-        out[sel] = _popcount(~v & low)
+        out[sel] = np.bitwise_count(~v & low)
     for k in np.nonzero(~fits)[0]:
         out[k] = _lcs_long(left[li[k]], right[rj[k]])
     return out

@@ -10,7 +10,11 @@ reach the threshold) and by hash, and each (left tile, right tile) is scored
 inside one Python task. There, bit signatures bound the score of all pairs by the
 characters and neighbouring characters that they share; the LCS is computed only
 for the few that remain. Only the best right key per left key leaves a task.
-The signatures are still compared for each pair, a few nanoseconds apiece.
+
+Most left keys have a good match that differs in a word or two. An equality join on
+the remaining words finds one first, and in the tiles only pairs that score at least
+as much are looked for. The signatures are still compared for each pair of compatible
+length, about two nanoseconds apiece.
 
 Blocked mode compares fewer: candidates are pairs sharing one of each key's
 rarest informative tokens. The keys of a token meet in tiles of the same kind.
@@ -18,10 +22,11 @@ rarest informative tokens. The keys of a token meet in tiles of the same kind.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +43,9 @@ BAND = 1.2
 
 _WEAK = frozenset(WEAK_WORDS)
 
+# Keys of more words lose one word at most when a first match is looked for, as their pairs of words are many.
+PAIRED_WORDS = 8
+
 MATCH_SCHEMA = T.StructType([
     T.StructField("lkey", T.StringType()),
     T.StructField("rkey", T.StringType()),
@@ -51,12 +59,12 @@ def _compatible(la: int, lb: int, threshold: int) -> bool:
     return 200 * min(la, lb) >= threshold * (la + lb)
 
 
-def _best_in_block(lkeys, lsorted, rkeys, rsorted, rids, li, rj, threshold: int) -> pd.DataFrame:
-    """Score the given pairs, apply the rejection rules, keep each left key's best."""
+def _best_in_block(lkeys, lsorted, rkeys, rsorted, rids, li, rj, threshold: int | np.ndarray) -> pd.DataFrame:
+    """Score the given pairs, apply the rejection rules, keep each left key's best. The threshold may be one per left key."""
     lcs = pair_lcs(lsorted, rsorted, li, rj)
     la = np.array([len(s) for s in lsorted], dtype=np.int64)[li]
     lb = np.array([len(s) for s in rsorted], dtype=np.int64)[rj]
-    keep = np.nonzero(200 * lcs >= threshold * (la + lb))[0]
+    keep = np.nonzero(200 * lcs >= np.broadcast_to(threshold, len(lkeys))[li] * (la + lb))[0]
     place = np.empty(len(rids), dtype=np.int64)
     place[sorted(range(len(rids)), key=rids.__getitem__)] = np.arange(len(rids))
     # Each left key's pairs from the best on, so that the first one that no rule rejects is its match.
@@ -113,16 +121,54 @@ def _same_words(left: DataFrame, lkey: str, right: DataFrame, rkey: str, rid: st
     return L, R, same
 
 
-def _best_in_tiles(left: DataFrame, right: DataFrame, tile: list[str], threshold: int) -> DataFrame:
-    """Best right key per left key among the pairs that meet in a tile."""
+def _without_words(tokens: str, most: int) -> Column:
+    """The words of a sorted key with none, one or (if `most` is 2 and the words are few) two of them left out: structs of a hash and a length."""
+    words = F.split(tokens, " ")
+    n = F.size(words)
+    two = (n > 2) & (n <= PAIRED_WORDS) if most == 2 else F.lit(False)
+
+    def without(i: Column, j: Column) -> Column:
+        kept = F.array_join(F.filter(words, lambda _, k: (k != i) & (k != j)), " ")
+        return F.struct(F.xxhash64(kept).alias("words"), F.length(kept).alias("common"))
+
+    places = F.when(n > 1, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    left_out = F.flatten(F.transform(places, lambda i: F.transform(F.sequence(i, F.when(two, n - 1).otherwise(i)), lambda j: without(i, j))))
+    return F.concat(F.array(without(F.lit(-1), F.lit(-1))), left_out)
+
+
+def first_matches(left: DataFrame, right: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """A match for most of the prepared left keys that have one, seldom below the best: columns lkey, rkey, rid, score.
+
+    The two keys become equal when the left one loses up to two words and the right one up to one.
+    Of the right keys that leave the same words, the shortest stands for all.
+    """
+    short = (right.select(F.struct("rlen", "rid", "rkey", "rsorted").alias("r"), F.inline(_without_words("rsorted", 1)))
+             .groupBy("words").agg(F.min("r").alias("r")))
+    near = (left.select("lkey", "lsorted", "llen", F.inline(_without_words("lsorted", 2))).join(short, "words")
+            .groupBy("lkey", "lsorted").agg(F.max_by("r", F.col("common") / (F.col("llen") + F.col("r.rlen"))).alias("r"))
+            .select("lkey", "lsorted", "r.rkey", "r.rsorted", "r.rid"))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            each = np.arange(len(b))
+            yield _best_in_block(*[list(b[c]) for c in ("lkey", "lsorted", "rkey", "rsorted", "rid")], each, each, threshold)
+
+    return near.mapInPandas(score, MATCH_SCHEMA)
+
+
+def _best_in_tiles(left: DataFrame, right: DataFrame, tile: list[str], threshold: int, partitions: int | None = None) -> DataFrame:
+    """Best right key per left key among the pairs that meet in a tile. A column `least` of the left side raises a key's threshold."""
     def score_tile(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if lp.empty or rp.empty:
             return pd.DataFrame(columns=["lkey", "rkey", "rid", "score"])
         sides = [list(c) for c in (lp.lkey, lp.lsorted, rp.rkey, rp.rsorted, rp.rid)]
-        found = [_best_in_block(*sides, li, rj, threshold) for li, rj in possible_pair_blocks(sides[1], sides[3], threshold)]
+        least = lp.least.to_numpy(np.int64) if "least" in lp else threshold
+        found = [_best_in_block(*sides, li, rj, least) for li, rj in possible_pair_blocks(sides[1], sides[3], least)]
         return pd.concat(found, ignore_index=True) if found else pd.DataFrame(columns=["lkey", "rkey", "rid", "score"])
 
     # Both sides' tile keys must have identical types, or their rows hash to different partitions.
+    if partitions:
+        left, right = left.repartition(partitions, *tile), right.repartition(partitions, *tile)
     return _pick_best(left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInPandas(score_tile, MATCH_SCHEMA))
 
 
@@ -147,6 +193,10 @@ def exact_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, ri
             right_plan += [(lb, band, kl, kr) for lb in lbs]
     if not left_plan:
         return same
+    # Rounded down, so that matches as good as the first one are found too: the smallest id wins among them.
+    comparable = L.where(F.col("llen").isin([la for la, *_ in left_plan]))
+    floors = first_matches(comparable, R, threshold).select("lkey", F.floor("score").cast("int").alias("least"))
+    L = materialize(comparable.join(floors, "lkey", "left").fillna(threshold, "least"))
 
     def dealt(keys: DataFrame, key: str, length: str, plan: list, own: str, other: str, columns: list[str]) -> DataFrame:
         """Each key in its own chunk of its bands, once for every chunk of the other side."""
@@ -155,9 +205,12 @@ def exact_best_match(left: DataFrame, lkey: str, right: DataFrame, rkey: str, ri
         return keys.join(of, length).withColumn(own, F.pmod(F.xxhash64(key), F.col(counts[own])).cast("int")).withColumn(
             other, F.explode(F.sequence(F.lit(0), F.col(counts[other]) - 1))).select("band", "lchunk", "rchunk", *columns)
 
-    lrep = dealt(L, "lkey", "llen", left_plan, "lchunk", "rchunk", ["lkey", "lsorted"])
+    lrep = dealt(L, "lkey", "llen", left_plan, "lchunk", "rchunk", ["lkey", "lsorted", "least"])
     rrep = dealt(R, "rkey", "rlen", right_plan, "rchunk", "lchunk", ["rkey", "rsorted", "rid"])
-    return _best_in_tiles(lrep, rrep, ["band", "lchunk", "rchunk"], threshold).unionByName(same)
+    # Tiles are small in bytes and long in work: merged by their size, most would end in a few tasks.
+    tiles = sum({band: kl * kr for _, band, kl, kr in left_plan}.values())
+    partitions = min(4 * tiles, 16 * spark.sparkContext.defaultParallelism)
+    return _best_in_tiles(lrep, rrep, ["band", "lchunk", "rchunk"], threshold, partitions).unionByName(same)
 
 
 def rare_tokens(keys: DataFrame, key: str, stats: DataFrame, per_key: int) -> DataFrame:

@@ -2,6 +2,7 @@
 import os
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -79,6 +80,28 @@ def test_bounds_lose_no_pair():
         assert reached <= found and len(found) < len(words) * len(near)
 
 
+def test_a_threshold_per_key_leaves_fewer_pairs_and_loses_none():
+    import random
+    rnd = random.Random(9)
+    words = ["".join(rnd.choice("aab cdé") for _ in range(rnd.randint(1, 90))) for _ in range(120)]
+    near = ["".join(c for c in w if rnd.random() < 0.9) for w in words]
+    least = np.array([75 + i % 25 for i in range(len(words))])
+    found = set(zip(*(x.tolist() for x in possible_pairs(words, near, least))))
+    reached = {(i, j) for i, a in enumerate(words) for j, b in enumerate(near) if 200 * lcs_dp(a, b) >= least[i] * (len(a) + len(b))}
+    assert reached <= found and len(found) < len(possible_pairs(words, near, 75)[0])
+
+
+def test_first_matches_spare_most_comparisons_and_keep_ties(spark):
+    # Keys invented for the test. The two best matches of the first key score the same; only the second differs in a word.
+    left = spark.createDataFrame([("maple syrup dark",), ("tomato",), ("quite unlike all",)], "k string")
+    right = spark.createDataFrame([("u2", "maple syrup bark"), ("u1", "maple syrup darn"), ("u3", "maple syrup"), ("u4", "tomatoes")], "url string, k string")
+    first = {r.lkey: r for r in fuzzy.first_matches(fuzzy.prepare_left(left, "k"), fuzzy.prepare_right(right, "k", "url")).collect()}
+    best = {r.lkey: r for r in fuzzy.exact_best_match(left, "k", right, "k", "url").collect()}
+    assert set(first) == set(best) == {"maple syrup dark"}
+    assert 75 <= first["maple syrup dark"].score <= best["maple syrup dark"].score == 93.75
+    assert best["maple syrup dark"].rid == "u1"
+
+
 def test_rules_on_built_rows(spark):
     # Keys invented for the test: one pair per rule, plus a tie broken by the smaller url.
     left = spark.createDataFrame([
