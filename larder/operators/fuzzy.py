@@ -142,6 +142,9 @@ def first_matches(left: DataFrame, right: DataFrame, threshold: int = THRESHOLD)
     The two keys become equal when the left one loses up to two words and the right one up to one.
     Of the right keys that leave the same words, the shortest stands for all.
     """
+    # A few MB of keys have many times as many remainders, so they are spread over all cores first.
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    left, right = left.repartition(4 * cores, "lkey"), right.repartition(4 * cores, "rkey")
     short = (right.select(F.struct("rlen", "rid", "rkey", "rsorted").alias("r"), F.inline(_without_words("rsorted", 1)))
              .groupBy("words").agg(F.min("r").alias("r")))
     near = (left.select("lkey", "lsorted", "llen", F.inline(_without_words("lsorted", 2))).join(short, "words")

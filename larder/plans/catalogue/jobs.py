@@ -21,7 +21,7 @@ from larder.operators.joins import (
     flag_brand_exact, flag_brand_prefix, latest_primary_nutrition, primary_nutrition,
 )
 from larder.operators.rows import current_listings, primary_canonical_id
-from larder.session import checkpoint_root, stored
+from larder.session import checkpoint_root, materialize, stored
 from larder.sources import tables
 from larder.sources.tables import PRIMARY_SOURCE, REGISTRY_SOURCE
 
@@ -159,7 +159,8 @@ def attach_registry(left: DataFrame, best: DataFrame, registry: DataFrame) -> Da
 
 def match_registry(products: DataFrame, registry: DataFrame, mode: str = "exact") -> DataFrame:
     """Best registry row per product (product_id, product_name, brand) by token-sort similarity of fuzzy keys."""
-    left = products.select("product_id", text.fuzzy_key("product_name", "brand").alias("fk"))
+    # The keys are read twice, to find matches and to attach them; picking the products and parsing names is done once.
+    left = materialize(products.select("product_id", text.fuzzy_key("product_name", "brand").alias("fk")))
     match = fuzzy.exact_best_match if mode == "exact" else fuzzy.blocked_best_match
     return attach_registry(left, match(left, "fk", _registry_keys(registry), "fk", "url"), registry)
 

@@ -21,3 +21,9 @@ def test_lookup_returns_requested_entities_once(spark, small_dir):
     assert sorted(got) == sorted(ids[:2])
     matched = [r for r in ents.collect() if r.registry is not None]
     assert all(r.registry.match_score is not None for r in matched)
+
+
+def test_products_are_picked_once_for_the_match(spark, small_dir):
+    """Later steps start from stored rows, not from the listing feed again."""
+    df = jobs.registry_fuzzy_match(spark, small_dir)
+    assert df.count() and not [f for f in df.inputFiles() if "listings.parquet" in f]
