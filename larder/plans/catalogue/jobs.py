@@ -233,12 +233,15 @@ def _entity_base(spark, data_dir, mode="exact", with_registry: bool = True) -> D
     """
     # Only the columns the catalogue reads enter the latest-row aggregate, so the scan is pruned.
     cur = current_listings(tables.listings(spark, data_dir).select(*CATALOGUE_SOURCE_COLUMNS))
+    if with_registry:
+        cur = stored(cur, "current-listings")  # the match and the entities both start from them
     base = _with_nutrients(cur, tables.nutrition_facts(spark, data_dir))
     if not with_registry:
         return base.select("*", *[F.lit(None).cast(t).alias(c) for c, t in [
             ("registry_url", "string"), ("registry_name", "string"), ("match_score", "double"),
             ("r_brand", "string"), ("r_certification", "string"), ("r_subcategory", "string")]])
-    matched = _with_registry_fields(registry_matches(spark, data_dir, mode), tables.registry(spark, data_dir))
+    registry = tables.registry(spark, data_dir)
+    matched = _with_registry_fields(match_registry(cur, registry, mode), registry)
     return base.join(matched, "product_id", "left")
 
 

@@ -23,7 +23,7 @@ def test_lookup_returns_requested_entities_once(spark, small_dir):
     assert all(r.registry.match_score is not None for r in matched)
 
 
-def test_products_are_picked_once_for_the_match(spark, small_dir):
+def test_products_are_picked_once_for_the_match_and_the_entities(spark, small_dir):
     """Later steps start from stored rows, not from the listing feed again."""
-    df = jobs.registry_fuzzy_match(spark, small_dir)
-    assert df.count() and not [f for f in df.inputFiles() if "listings.parquet" in f]
+    for df in (jobs.registry_fuzzy_match(spark, small_dir), jobs.entities(spark, small_dir)):
+        assert df.count() and not [f for f in df.inputFiles() if "listings.parquet" in f]
