@@ -139,13 +139,14 @@ def possible_pairs(left: list[str], right: list[str], threshold: int | np.ndarra
     return tuple(np.concatenate(x) for x in zip(*blocks))
 
 
-def pair_lcs(left: list[str], right: list[str], li: np.ndarray, rj: np.ndarray, batch: int = 1 << 15) -> np.ndarray:
+def pair_lcs(left: list[str], right: list[str], li: np.ndarray, rj: np.ndarray, batch: int = 1 << 12) -> np.ndarray:
     """LCS length of (left[li[k]], right[rj[k]]) for every k.
 
     Right strings of at most 64 characters are bit vectors; each right string's
-    per-character match masks are tabulated once, so a step is two gathers and
-    four word operations per pair. Character tables are built with array
-    operations, not per-character Python loops.
+    per-character match masks are tabulated once, so a step is one gather and
+    four word operations per pair. A batch is small enough for its masks to stay
+    in the processor's cache, and takes as many steps as its longest left string:
+    pairs in the order of their left lengths are fastest.
     """
     out = np.zeros(len(li), dtype=np.int64)
     if len(li) == 0:
@@ -174,15 +175,20 @@ def pair_lcs(left: list[str], right: list[str], li: np.ndarray, rj: np.ndarray,
 
     fits = lb_all[rj] <= WORD
     sel_all = np.nonzero(fits)[0]
+    masks, row = tab.reshape(-1), pad + 1
     for start in range(0, len(sel_all), batch):
         sel = sel_all[start:start + batch]
         a_idx, b_idx = li[sel], rj[sel]
-        steps = int(la_all[a_idx].max())
+        steps = np.ascontiguousarray(codes[a_idx, :int(la_all[a_idx].max())].T)
+        steps += b_idx * row
         v = np.full(len(sel), _ONES, dtype=np.uint64)
-        for i in range(steps):
-            m = tab[b_idx, codes[a_idx, i]]
-            u = v & m
-            v = (v + u) | (v - u)
+        m, u = np.empty_like(v), np.empty_like(v)
+        for at in steps:
+            np.take(masks, at, out=m, mode="clip")
+            np.bitwise_and(v, m, out=u)
+            np.add(v, u, out=m)
+            np.subtract(v, u, out=v)
+            np.bitwise_or(v, m, out=v)
         lb = lb_all[b_idx].astype(np.uint64)
         low = np.where(lb >= WORD, _ONES, (np.uint64(1) << lb) - np.uint64(1))
         out[sel] = np.bitwise_count(~v & low)
