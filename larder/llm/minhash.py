@@ -40,9 +40,10 @@ WORDS = 4
 SIMILAR = 80
 #: A pair at the threshold shares one of 25 bands of 5 bins with a probability of 0.99995.
 BANDS, BINS = 25, 5
-#: Bins of the signature that estimates how similar two documents are. Similar ones agree in more bins than AGREEING,
-#: which is the threshold less five standard deviations.
-SKETCH, AGREEING = 1024, 0.735
+#: Bins of the signature that estimates how similar two documents are. It keeps two bits of each bin, so that bins with different
+#: hashes agree by chance in one of four. Similar documents agree in more bins than AGREEING: the 0.85 expected at the threshold,
+#: less five standard deviations.
+SKETCH, AGREEING = 1024, 0.794
 #: Documents compared with one centre, or with each other, in one piece of work.
 STAR, BLOCK = 500, 2000
 #: Documents of other groups that each one is compared with before all that are left.
@@ -106,20 +107,29 @@ def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 
 def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """A long signature of each text, one byte per bin. The texts must have words."""
+    """A long signature of each text: the first bit of every bin, then the second of every bin. The texts must have words."""
     lenders = _lenders(SKETCH)
+    # Each bin has a factor of its own, because bins that borrow the same hash must not all agree by the same chance.
+    factors = np.random.default_rng(2).integers(0, 1 << 64, SKETCH, np.uint64) | np.uint64(1)
     for texts in batches:
-        yield pd.Series([((signature(s, lenders) * _MIX) >> np.uint64(56)).astype(np.uint8).tobytes() for s in shingles(texts)])
+        hashes = (signature(s, lenders) * factors for s in shingles(texts))
+        yield pd.Series([np.packbits([h >> np.uint64(63), h >> np.uint64(62) & np.uint64(1)]).tobytes() for h in hashes])
 
 
 def _sketches(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint8).reshape(len(column), -1)
+    return np.frombuffer(b"".join(column), np.uint64).reshape(len(column), SKETCH // 32)
+
+
+def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The share of bins in which the signatures of each row agree."""
+    first, second = np.split(a ^ b, 2, axis=1)
+    return 1 - np.bitwise_count(first | second).sum(1, dtype=np.int64) / SKETCH
 
 
 def may_be_similar(n_a: pd.Series, n_b: pd.Series, sketch_a: pd.Series, sketch_b: pd.Series) -> pd.Series:
     """Whether the sizes and signatures of two sets allow for the wanted similarity."""
     sizes = 100 * np.minimum(n_a, n_b) >= SIMILAR * np.maximum(n_a, n_b)
-    return sizes & ((_sketches(sketch_a) == _sketches(sketch_b)).mean(1) >= AGREEING)
+    return sizes & (agreement(_sketches(sketch_a), _sketches(sketch_b)) >= AGREEING)
 
 
 def _in_parts(df: DataFrame, group: str, member: str, most: int) -> DataFrame:
@@ -164,13 +174,14 @@ def verify(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def pair_up(rows: pd.DataFrame, nearest: int | None) -> pd.DataFrame:
-    """Pairs of different groups in each block of (key, left, right, part, row_id, root, n_shingles, sketch) that may be similar.
+    """Pairs of different groups in each block of (key, left, right, part, row_id, root, n_shingles, bands, sketch) that may be similar.
 
-    With `nearest`, each row is paired with no more than so many others, those that its signature agrees with best.
+    Near copies share many buckets. A pair is looked at only in the bucket of the first band that both have in common: there
+    it has been compared already if one of the two is the bucket's first document, and is found here otherwise. With `nearest`, each row is paired with no more than so many others, those that its signature agrees with best.
     """
     rows = rows.sort_values(["key", "left", "right", "part", "row_id"], ignore_index=True)
     ids, roots, sizes, part = (rows[c].to_numpy() for c in ("row_id", "root", "n_shingles", "part"))
-    sketches, found = _sketches(rows["sketch"]), []
+    keys, bands, sketches, found = rows["key"].to_numpy(), np.stack(rows["bands"]), _sketches(rows["sketch"]), []
     starts = np.flatnonzero((rows[["key", "left", "right"]].diff() != 0).any(axis=1))
     for start, end in zip(starts, np.append(starts[1:], len(rows))):
         split = rows["left"][start] != rows["right"][start]
@@ -179,8 +190,10 @@ def pair_up(rows: pd.DataFrame, nearest: int | None) -> pd.DataFrame:
                 break
             at = np.arange(start + int(np.searchsorted(part[start:end], rows["right"][start])) if split else i + 1, end)
             at = at[(roots[at] != roots[i]) & (100 * np.minimum(sizes[at], sizes[i]) >= SIMILAR * np.maximum(sizes[at], sizes[i]))]
-            agreeing = (sketches[at] == sketches[i]).mean(1)
+            agreeing = agreement(sketches[at], sketches[i:i + 1])
             at, agreeing = at[agreeing >= AGREEING], agreeing[agreeing >= AGREEING]
+            here = bands[i, (bands[at] == bands[i]).argmax(1)] == keys[i]
+            at, agreeing = at[here], agreeing[here]
             if nearest and len(at) > nearest:
                 at = at[np.argpartition(-agreeing, nearest)[:nearest]]
             found.append(np.stack([np.minimum(ids[i], ids[at]), np.maximum(ids[i], ids[at])]))
@@ -203,9 +216,9 @@ def unconnected(keys: DataFrame, links: DataFrame, members: DataFrame, nearest:
     rest = stored(_in_parts(rest, "key", "row_id", BLOCK), "unconnected")
     rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rest = rest.withColumn("left", F.least("part", "other")).withColumn("right", F.greatest("part", "other"))
-    rest = rest.join(members.select("row_id", "n_shingles", "sketch"), "row_id")
+    rest = rest.join(members.select("row_id", "n_shingles", "bands", "sketch"), "row_id")
     task = F.pmod(F.xxhash64("key", "left", "right"), F.lit(_tasks(rest, 20_000)))
-    columns = ["key", "left", "right", "part", "row_id", "root", "n_shingles", "sketch"]
+    columns = ["key", "left", "right", "part", "row_id", "root", "n_shingles", "bands", "sketch"]
     return rest.groupBy(task.alias("task")).applyInPandas(lambda r: pair_up(r[columns], nearest), "a long, b long").distinct()
 
 
@@ -226,7 +239,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.min("row_id").alias("a"), F.max("row_id").alias("b")).where("a != b").select("key", "a")
     keys = stored(keys.join(shared, "key"), "buckets")
     # Texts are dealt out once; what follows reads only those of documents that share a bucket.
-    shared = keys.select("row_id").distinct().join(classes.select("row_id", "n_shingles"), "row_id")
+    shared = keys.select("row_id").distinct().join(classes, "row_id")
     members = docs.select("row_id", "text").hint("merge").join(shared, "row_id")
     members = stored(members.withColumn("sketch", F.pandas_udf(sketch, "binary")("text")), "members")
 

@@ -2,6 +2,8 @@
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from larder.llm import minhash
@@ -57,3 +59,27 @@ def test_one_row_of_repeated_ones_stays(spark):
     assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in found) == [
         ("7", "7", False), ("7", "7", False), ("7", "7", True), ("None", "7", False), ("None", "None", True)]
     assert not minhash.near_copies(with_row_ids(docs.where("false"))).count()
+
+
+def test_a_pair_that_shares_many_buckets_is_found_once():
+    base = [f"w{i}" for i in range(300)]
+    sketches = next(minhash.sketch(iter([pd.Series([*near_copies_of(base, 6, 3, 5)])])))
+    buckets = []
+    for key in range(minhash.BANDS):
+        buckets.append(pd.DataFrame({
+            "key": key, "left": 0, "right": 0, "part": 0, "row_id": range(6), "root": range(6), "n_shingles": 297,
+            "bands": [np.arange(minhash.BANDS)] * 6, "sketch": sketches}))
+    apart = [tuple(pair) for rows in buckets for pair in minhash.pair_up(rows, None).to_numpy()]
+    assert sorted(apart) == [(a, b) for a in range(6) for b in range(a + 1, 6)]
+
+
+@pytest.mark.parametrize("words", [12, 60, 300, 3000])
+def test_signatures_agree_as_much_as_the_sets_do(words):
+    base = [f"w{i}" for i in range(words)]
+    texts = [" ".join(base), *near_copies_of(base, 40, max(1, words // 40), 6)]
+    sketches = minhash._sketches(next(minhash.sketch(iter([pd.Series(texts)]))))
+    sets = [*map(shingle_set, texts)]
+    similar = np.array([len(sets[0] & s) / len(sets[0] | s) for s in sets])
+    found = minhash.agreement(sketches, sketches[:1])
+    assert found[0] == 1 and abs((found - (0.25 + 0.75 * similar)).mean()) < 0.03
+    assert (found[similar >= 0.8] >= minhash.AGREEING).all()
